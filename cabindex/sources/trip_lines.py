@@ -76,7 +76,8 @@ def classify_lines(
     pass through. When ``header`` is given it is the header text for every
     file and no per-file header lookup runs; otherwise line 1 of each file is
     its header. Returns the input columns plus ``line`` (text without the
-    trailing carriage return), ``reason`` and the typed trip columns
+    trailing carriage return), ``file_header`` (the header text of the
+    line's file), ``reason`` and the typed trip columns
     ``pickup_ts``, ``dropoff_ts``, ``pickup_id``, ``dropoff_id`` and
     ``total_amount``, and the original timestamp texts ``pickup_text`` and
     ``dropoff_text`` (all null unless ``reason`` is null).
@@ -118,6 +119,7 @@ def classify_lines(
     return df.select(
         *[c for c in lines.columns],
         "line",
+        F.col("_header").alias("file_header"),
         "reason",
         F.when(ok, F.col("_pickup_ts")).alias("pickup_ts"),
         F.when(ok, F.col("_dropoff_ts")).alias("dropoff_ts"),
