@@ -72,13 +72,26 @@ def mean_of(total: Column, count: Column) -> Column:
     return total.cast("double") / count.cast("double")
 
 
+FEATURE_COLUMNS = ["weekday", "hour", "pickup_id", "dropoff_id", "minutes", "total_amount"]
+
+
 def aggregate_features(features: DataFrame, key: list[str]) -> DataFrame:
-    """Per-key trip count and exact sums of minutes and amount."""
-    return features.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("minutes").cast("long")).alias("sum_minutes"),
-        F.sum("total_amount").cast(SUM_AMOUNT_TYPE).alias("sum_amount"),
+    """Per-key trip count and exact sums of minutes and amount, over trips with no null feature.
+
+    Incomplete trips are excluded inside the aggregate (conditional count and
+    sums, then ``trips > 0``) rather than by a filter in front of it: a
+    filter there would be pushed into the parsing projection and repeat its
+    expressions, while the conditions here are evaluated once per row.
+    """
+    ok = None
+    for c in FEATURE_COLUMNS:
+        ok = F.col(c).isNotNull() if ok is None else ok & F.col(c).isNotNull()
+    counted = features.groupBy(*key).agg(
+        F.count(F.when(ok, F.lit(1))).alias("trips"),
+        F.sum(F.when(ok, F.col("minutes").cast("long"))).alias("sum_minutes"),
+        F.sum(F.when(ok, F.col("total_amount"))).cast(SUM_AMOUNT_TYPE).alias("sum_amount"),
     )
+    return counted.where(F.col("trips") > 0)
 
 
 def with_means(counted: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def build_index_with_counts(trips: DataFrame) -> DataFrame:
     Two such indexes of separate batches combine by adding counts and sums
     per key; the means follow from the combined values.
     """
-    counted = aggregate_features(trip_features(complete_trips(trips)), KEY)
+    counted = aggregate_features(trip_features(trips), KEY)
     return with_means(counted).select(*COUNTED_INDEX_COLUMNS)
 
 
@@ -122,20 +135,32 @@ def coarse_index(trips: DataFrame) -> DataFrame:
     Means are over the trips themselves, not means of the hourly averages.
     """
     key = ["weekday", "pickup_id", "dropoff_id"]
-    counted = aggregate_features(trip_features(complete_trips(trips)), key)
+    counted = aggregate_features(trip_features(trips), key)
     return with_means(counted).select(*key, "trips", "average_duration", "average_amount")
 
 
 def trip_samples(trips: DataFrame) -> DataFrame:
     """Per-key samples: every trip's minutes and amount, sorted by minutes then amount.
 
-    This materialises one array per key whose length is the key's trip
-    count, so a very hot key makes one large row. It is an inspection tool
-    next to the index, not part of the index build, which never collects.
+    Identical (minutes, amount) pairs of a key are counted first, so the
+    shuffle moves one row per distinct pair and task, however many trips
+    repeat it; the sorted counted pairs are then expanded back to one
+    element per trip. The output row of a key still holds one element per
+    trip, as the samples are defined; it is an inspection tool next to the
+    index, not part of the index build.
     """
     feats = trip_features(complete_trips(trips))
-    sample = F.struct(F.col("minutes").alias("minutes"), F.col("total_amount").alias("amount"))
-    return feats.groupBy(*KEY).agg(F.sort_array(F.collect_list(sample)).alias("samples"))
+    pairs = feats.groupBy(*KEY, "minutes", "total_amount").agg(F.count(F.lit(1)).alias("n"))
+    counted = pairs.groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.struct("minutes", F.col("total_amount").alias("amount"), "n"))).alias("_pairs")
+    )
+    expanded = F.flatten(
+        F.transform(
+            "_pairs",
+            lambda p: F.array_repeat(F.struct(p["minutes"].alias("minutes"), p["amount"].alias("amount")), p["n"].cast("int")),
+        )
+    )
+    return counted.select(*KEY, expanded.alias("samples"))
 
 
 def preview(index: DataFrame, n: int = 10) -> DataFrame:

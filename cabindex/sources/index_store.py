@@ -39,7 +39,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def _write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
+def write_partitioned_index(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
+    """Write index rows partitioned by weekday, clustered by hour and route within each file."""
     bucket = (F.col("hour") % HOUR_BUCKETS_PER_WEEKDAY).alias("_bucket")
     (
         df.select(*columns)
@@ -56,9 +57,9 @@ def write_index(index: DataFrame, path: str, *, columns: list[str] | None = None
     spark = index.sparkSession
     columns = columns or INDEX_COLUMNS
     staging = work_dir(spark, "index-staging")
-    _write_partitioned(index, staging, columns)
+    write_partitioned_index(index, staging, columns)
     staged = spark.read.parquet(staging).select(*columns)
-    _write_partitioned(staged, path, columns)
+    write_partitioned_index(staged, path, columns)
     remove_own_folder(spark, staging)
 
 

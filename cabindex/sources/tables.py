@@ -84,6 +84,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row parsing work.
+PARSED_TABLES = {"trip_file_lines"}
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than the cluster's parallelism.
+
+    A Parquet split cannot be smaller than a row group, so a small table
+    written as one row group is parsed by a single task. When the scan has
+    fewer partitions than ``defaultParallelism`` the rows are redistributed
+    round-robin (a small shuffle, since the input is small); a large input
+    already has more splits than cores and is left as it is.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_small_input(df) if name in PARSED_TABLES else df

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabindex.functions.trip_columns import parse_wall_timestamp
+from cabindex.functions.trip_columns import WALL_TIMESTAMP_PATTERN, parse_wall_timestamp
 
 # Reject reasons in the order they are tested.
 REJECT_REASONS = ["blank", "header", "field_count", "bad_timestamp", "bad_zone", "bad_amount"]
@@ -42,6 +42,22 @@ AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
 
+# The shape of a well-formed trip line as one pattern: 17 comma-separated
+# fields, timestamps at 1 and 2, digit zones at 7 and 8, an amount at 16.
+# A line matches exactly when none of the field_count, timestamp-shape,
+# bad_zone and bad_amount tests fires, so the accepted path needs one
+# regular-expression pass per line instead of one per test.
+_TS = WALL_TIMESTAMP_PATTERN[1:-2]
+_ANY = "[^,]*"
+_AMOUNT = AMOUNT_PATTERN[1:-2]
+TRIP_LINE_PATTERN = (
+    rf"^{_ANY},{_TS},{_TS},{_ANY},{_ANY},{_ANY},{_ANY},[0-9]+,[0-9]+"
+    + f",{_ANY}" * 7
+    + rf",{_AMOUNT}\z"
+)
+# The same with any number of further fields after position 16.
+TRIP_LINE_PATTERN_EXTRA = TRIP_LINE_PATTERN[:-2] + rf"(?:,{_ANY})*\z"
+
 TRIP_LINE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType(), False),
@@ -163,6 +179,18 @@ def rejected_lines(classified: DataFrame, *, include_blank_and_header: bool = Fa
     return out.select("source_file", "line_no", "reason", "line")
 
 
+def _with_headers(lines: DataFrame, header: str | None) -> tuple[DataFrame, Column]:
+    """Lines with ``line`` (carriage return removed) and the test that marks header lines."""
+    df = lines.withColumn("line", strip_carriage_return("value"))
+    if header is not None:
+        return df.withColumn("file_header", F.lit(header)), F.col("line") == F.col("file_header")
+    heads = df.where(F.col("line_no") == 1).select(
+        F.col("source_file").alias("_head_file"), F.col("line").alias("file_header")
+    )
+    df = df.join(heads, df["source_file"] == heads["_head_file"], "left").drop("_head_file")
+    return df, (F.col("line_no") == 1) | (F.col("line") == F.col("file_header"))
+
+
 def parse_trips(
     lines: DataFrame,
     *,
@@ -170,18 +198,45 @@ def parse_trips(
     on_malformed: str = "drop",
     allow_extra_fields: bool = False,
 ) -> DataFrame:
-    """Typed trips from raw trip lines.
+    """Typed trips from raw trip lines (``source_file, line_no, pickup_ts, dropoff_ts, pickup_id,
+    dropoff_id, total_amount``), one per accepted line, repeats kept.
 
     ``on_malformed`` is ``"drop"`` (default: malformed lines are left out) or
     ``"fail"`` (the first malformed line stops the job). Blank and header
     lines are always left out.
+
+    The accepted lines are found with one whole-line pattern and a calendar
+    check of the two timestamps, and only those lines are split into typed
+    columns. This gives the same lines as ``classify_lines`` with a null
+    reason, at a fraction of its per-line work.
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
-    classified = classify_lines(lines, header=header, allow_extra_fields=allow_extra_fields)
     if on_malformed == "fail":
-        classified = fail_on_malformed(classified)
-    return accepted_trips(classified)
+        classified = fail_on_malformed(
+            classify_lines(lines, header=header, allow_extra_fields=allow_extra_fields)
+        )
+        return accepted_trips(classified)
+    df, is_header = _with_headers(lines, header)
+    pattern = TRIP_LINE_PATTERN_EXTRA if allow_extra_fields else TRIP_LINE_PATTERN
+    head3 = F.split(F.col("line"), ",", 4)
+    ok = (
+        (F.col("line") != "")
+        & ~is_header
+        & F.col("line").rlike(pattern)
+        & F.get(head3, 1).try_cast("timestamp_ntz").isNotNull()
+        & F.get(head3, 2).try_cast("timestamp_ntz").isNotNull()
+    )
+    fields = F.split(F.col("line"), ",", -1)
+    return df.where(ok).select(
+        "source_file",
+        "line_no",
+        F.get(fields, PICKUP_FIELD).try_cast("timestamp_ntz").alias("pickup_ts"),
+        F.get(fields, DROPOFF_FIELD).try_cast("timestamp_ntz").alias("dropoff_ts"),
+        F.get(fields, PICKUP_ZONE_FIELD).try_cast("int").alias("pickup_id"),
+        F.get(fields, DROPOFF_ZONE_FIELD).try_cast("int").alias("dropoff_id"),
+        F.get(fields, AMOUNT_FIELD).try_cast(AMOUNT_TYPE).alias("total_amount"),
+    )
 
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
