@@ -53,9 +53,18 @@ def write_partitioned_index(df: DataFrame, path: str, columns: list[str], mode:
 
 
 def write_index(index: DataFrame, path: str, *, columns: list[str] | None = None) -> None:
-    """Save an index partitioned by weekday, replacing anything at ``path`` only on success."""
+    """Save an index partitioned by weekday, replacing anything at ``path`` only on success.
+
+    When nothing is saved at ``path`` yet the index is written there
+    directly: Spark's commit protocol publishes files only when the whole
+    job succeeds, so a failed build leaves no index behind.
+    """
     spark = index.sparkSession
     columns = columns or INDEX_COLUMNS
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        write_partitioned_index(index, path, columns)
+        return
     staging = work_dir(spark, "index-staging")
     write_partitioned_index(index, staging, columns)
     staged = spark.read.parquet(staging).select(*columns)
