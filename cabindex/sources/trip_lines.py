@@ -13,10 +13,10 @@ applies, in this order:
 ``bad_amount``     field 16 is not ``-?digits`` with an optional one- or two-digit fraction
 
 Lines with no reason are trips. The work is one narrow projection per line
-plus a join with the per-file header lines (one small row per file, which
-adaptive execution broadcasts when its measured size allows and otherwise
-joins with skew splitting), so a file holding a third of all lines does not
-land in one task.
+plus a join with the per-file header lines. That side has one row per file;
+it is broadcast after a bounded count, and only past that bound joined by a
+shuffle that adaptive execution splits when skewed, so a file holding a
+third of all lines never lands in one task and the lines are not moved.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabindex.functions.trip_columns import WALL_TIMESTAMP_PATTERN, parse_wall_timestamp
+from cabindex.operators.joins import MAX_BROADCAST_FILES, bounded_broadcast
 
 # Reject reasons in the order they are tested.
 REJECT_REASONS = ["blank", "header", "field_count", "bad_timestamp", "bad_zone", "bad_amount"]
@@ -101,11 +102,7 @@ def classify_lines(
     df = lines.withColumn("line", strip_carriage_return("value"))
 
     if header is None:
-        # One row per file: its first line. Files are few next to lines, so this
-        # side stays small; adaptive execution picks broadcast or a skew-aware join.
-        heads = df.where(F.col("line_no") == 1).select(
-            F.col("source_file").alias("_head_file"), F.col("line").alias("_header")
-        )
+        heads = _file_heads(df).withColumnRenamed("file_header", "_header")
         df = df.join(heads, df["source_file"] == heads["_head_file"], "left").drop("_head_file")
         is_header = (F.col("line_no") == 1) | (F.col("line") == F.col("_header"))
     else:
@@ -179,14 +176,26 @@ def rejected_lines(classified: DataFrame, *, include_blank_and_header: bool = Fa
     return out.select("source_file", "line_no", "reason", "line")
 
 
+def _file_heads(df: DataFrame) -> DataFrame:
+    """One row per file with its line 1 (``_head_file, file_header``), marked for broadcast when
+    the number of files allows.
+
+    The filter on ``line_no`` reaches the Parquet scan, so row groups and
+    pages without a line 1 are skipped. Broadcasting keeps the lines where
+    they are: no line is shuffled to find its file's header.
+    """
+    heads = df.where(F.col("line_no") == 1).select(
+        F.col("source_file").alias("_head_file"), F.col("line").alias("file_header")
+    )
+    return bounded_broadcast(heads, MAX_BROADCAST_FILES)
+
+
 def _with_headers(lines: DataFrame, header: str | None) -> tuple[DataFrame, Column]:
     """Lines with ``line`` (carriage return removed) and the test that marks header lines."""
     df = lines.withColumn("line", strip_carriage_return("value"))
     if header is not None:
         return df.withColumn("file_header", F.lit(header)), F.col("line") == F.col("file_header")
-    heads = df.where(F.col("line_no") == 1).select(
-        F.col("source_file").alias("_head_file"), F.col("line").alias("file_header")
-    )
+    heads = _file_heads(df)
     df = df.join(heads, df["source_file"] == heads["_head_file"], "left").drop("_head_file")
     return df, (F.col("line_no") == 1) | (F.col("line") == F.col("file_header"))
 
