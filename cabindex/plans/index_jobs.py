@@ -24,7 +24,7 @@ from cabindex.operators.route_index import (
 from cabindex.plans.trip_sql import CLASSIFIED_LINES_SQL, ROUTE_INDEX_SQL, TRIP_FEATURES_SQL, route_index_sql
 from cabindex.session import work_dir
 from cabindex.sources.index_store import read_index, write_index
-from cabindex.sources.tables import read_table, table_path
+from cabindex.sources.tables import read_table, spread_small_input, table_path
 from cabindex.sources.trip_feed import latest_versions
 from cabindex.sources.trip_lines import (
     INGEST_OUTCOMES,
@@ -32,7 +32,9 @@ from cabindex.sources.trip_lines import (
     classify_lines,
     fail_on_malformed,
     parse_trips,
+    read_ingested_trips,
     read_trip_lines,
+    write_ingested,
 )
 
 
@@ -53,7 +55,7 @@ def build_route_index(
     ``"drop"`` or ``"fail"``. A rerun replaces the previous output, and a
     failing run leaves it as it was. Returns the saved index read back.
     """
-    lines = read_trip_lines(spark, input_path)
+    lines = spread_small_input(read_trip_lines(spark, input_path))
     trips = parse_trips(lines, header=header, on_malformed=on_malformed, allow_extra_fields=allow_extra_fields)
     write_index(build_index(trips), output_path)
     return read_index(spark, output_path)
@@ -78,9 +80,20 @@ def saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw-file ingest
 
 
+def ingest_trip_lines(
+    spark: SparkSession, input_path: str, output_path: str, *, header: str | None = None, allow_extra_fields: bool = False
+) -> None:
+    """Ingest a trip-line table: typed trips and the quarantine of malformed lines, written in one pass."""
+    lines = spread_small_input(read_trip_lines(spark, input_path))
+    write_ingested(classify_lines(lines, header=header, allow_extra_fields=allow_extra_fields), output_path)
+
+
 def trip_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed trips from raw trip lines: one row per well-formed line, repeats included."""
-    return accepted_trip_lines(spark, data_dir).select(*TRIP_COLUMNS)
+    """Typed trips from raw trip lines, one row per well-formed line with repeats; the malformed
+    lines are kept apart with their reasons in the same ingested table."""
+    out = work_dir(spark, "ingested-trip-lines")
+    ingest_trip_lines(spark, table_path(data_dir, "trip_file_lines"), out)
+    return read_ingested_trips(spark, out)
 
 
 TRIP_LINES_PARSE_SQL = f"""

@@ -251,3 +251,51 @@ def parse_trips(
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of trip file lines (``source_file, line_no, landed_at, value``) with its declared schema."""
     return spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
+
+
+INGESTED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("pickup_ts", T.TimestampNTZType()),
+        T.StructField("dropoff_ts", T.TimestampNTZType()),
+        T.StructField("pickup_id", T.IntegerType()),
+        T.StructField("dropoff_id", T.IntegerType()),
+        T.StructField("total_amount", AMOUNT_TYPE),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def write_ingested(classified: DataFrame, path: str) -> None:
+    """Write trips and rejected lines in one pass, as one table partitioned by ``reason``.
+
+    Trips go to ``reason=accepted`` (typed columns, no line text); every
+    malformed line goes to the folder of its reason with its text. Blank and
+    header lines are left out. One scan and one write serve both outputs.
+    """
+    out = classified.where(F.col("reason").isNull() | F.col("reason").isin(*MALFORMED_REASONS)).select(
+        "source_file",
+        "line_no",
+        "pickup_ts",
+        "dropoff_ts",
+        "pickup_id",
+        "dropoff_id",
+        "total_amount",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.coalesce(F.col("reason"), F.lit("accepted")).alias("reason"),
+    )
+    out.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
+def read_ingested_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The typed trips of an ingested table (its ``reason=accepted`` part)."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("reason") == "accepted").select(*TRIP_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of an ingested table, with file, line number, reason and text."""
+    df = spark.read.schema(INGESTED_SCHEMA).parquet(path)
+    return df.where(F.col("reason") != "accepted").select("source_file", "line_no", "reason", "line")
+

@@ -20,7 +20,14 @@ from cabindex.sources.index_text import (
 )
 from cabindex.sources.index_versions import committed_versions, current_index, merge_trip_files
 from cabindex.sources.tables import INDEX_LINE_SCHEMA
-from cabindex.sources.trip_lines import parse_trips
+from cabindex.sources.trip_lines import (
+    classify_lines,
+    parse_trips,
+    read_ingested_trips,
+    read_quarantine,
+    rejected_lines,
+    write_ingested,
+)
 
 from conftest import HEADER, lines_df, rows_of, trip_line
 
@@ -151,3 +158,16 @@ def test_incremental_merge_equals_full_build_and_is_idempotent(spark, scratch):
     assert committed_versions(spark, store) == [1, 2]
     cols = KEY + ["trips", "sum_minutes", "sum_amount", "average_duration", "average_amount"]
     assert rows_of(current_index(spark, store), *cols) == rows_of(build_index_with_counts(parse_trips(everything)), *cols)
+
+
+def test_ingest_keeps_rejects_apart_in_one_table(spark, scratch):
+    files = {"x.csv": [HEADER, trip_line("2025-03-03 00:00:00", "2025-03-03 00:10:00", "41", "24", "5.00"), "a,b", "", HEADER,
+                       trip_line("2025-03-03 00:00:00", "2025-03-03 00:10:00", "41x", "24", "5.00")]}
+    lines = lines_df(spark, files)
+    path = f"{scratch}/ingested"
+    write_ingested(classify_lines(lines), path)
+    trips = read_ingested_trips(spark, path)
+    assert rows_of(trips, *trips.columns) == rows_of(parse_trips(lines), *trips.columns)
+    quarantine = read_quarantine(spark, path)
+    assert rows_of(quarantine, "source_file", "line_no", "reason", "line") == [("x.csv", 3, "field_count", "a,b"), ("x.csv", 6, "bad_zone", files["x.csv"][5])]
+    assert rows_of(quarantine, "source_file", "line_no", "reason") == rows_of(rejected_lines(classify_lines(lines)), "source_file", "line_no", "reason")
