@@ -1,16 +1,26 @@
-"""Idempotent per-batch output for streaming jobs.
+"""Idempotent per-batch output for streaming jobs, with compaction.
 
 Each micro-batch writes its rows to ``<table>/batch_id=<id>``, replacing
 that folder. Structured Streaming replays an unfinished batch with the same
 id after a restart, so a replay overwrites its own earlier attempt and no
 row is written twice; the checkpoint records finished batches, so none is
-skipped. Readers see the union of all batch folders, with ``batch_id`` as a
-partition column.
+skipped.
+
+Readers fold the log with a job-specific reduction (latest version per
+trip, sum per index key). ``compact`` writes that reduction over every
+committed batch up to some id as a base snapshot (``<table>_base/upto=<id>``,
+complete once Spark's success marker is there); ``read_folded`` then reads
+the newest complete base plus only the later batch folders, which partition
+pruning skips to, so reading stays proportional to recent batches. Nothing
+already written is deleted: a snapshot only lets readers skip what it folds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -19,12 +29,81 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def _complete_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Ids of ``<root>/<prefix><id>`` folders that hold Spark's success marker, ascending."""
+    fs, jroot, jvm = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    ids = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/_SUCCESS")):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Ids of the batches whose output is completely written."""
+    return _complete_ids(spark, table_dir, "batch_id=")
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All rows of a batch-log table (``schema`` plus ``batch_id``); empty when nothing was written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path, _ = _fs(spark, table_dir)
     if not fs.exists(path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table_dir)
+
+
+def _base_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_base"
+
+
+def read_folded(
+    spark: SparkSession, table_dir: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``fold`` applied to the newest complete base snapshot and every batch after it."""
+    bases = _complete_ids(spark, _base_dir(table_dir), "upto=")
+    log = read_batches(spark, table_dir, schema)
+    if not bases:
+        return fold(log.drop("batch_id"))
+    upto = bases[-1]
+    base = spark.read.schema(schema).parquet(f"{_base_dir(table_dir)}/upto={upto}")
+    recent = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return fold(base.unionByName(recent))
+
+
+def compact(
+    spark: SparkSession, table_dir: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write the fold of every committed batch as a new base snapshot; returns the id it covers.
+
+    Returns None when there is nothing new to fold. The fold must give rows
+    of ``schema`` and be idempotent (folding its own output changes nothing).
+    """
+    batches = committed_batches(spark, table_dir)
+    bases = _complete_ids(spark, _base_dir(table_dir), "upto=")
+    if not batches or (bases and bases[-1] >= batches[-1]):
+        return None
+    upto = batches[-1]
+    # Fold only batches up to ``upto``; later ones stay in the log.
+    if bases:
+        base = spark.read.schema(schema).parquet(f"{_base_dir(table_dir)}/upto={bases[-1]}")
+        log = read_batches(spark, table_dir, schema).where(
+            (F.col("batch_id") > F.lit(bases[-1])) & (F.col("batch_id") <= F.lit(upto))
+        )
+        folded = base.unionByName(log.drop("batch_id"))
+    else:
+        folded = read_batches(spark, table_dir, schema).where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
+    fold(folded).select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
+        f"{_base_dir(table_dir)}/upto={upto}"
+    )
+    return upto

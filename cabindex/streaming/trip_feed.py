@@ -6,8 +6,9 @@ holds and appended to a version log (``<state>/versions``). The current
 trips table is the latest version per ``trip_id`` over the log: a trip's
 row is replaced only by a row with a later ``received_at``, so a late
 older version never wins, whatever order batches arrive in. Appending costs
-work in proportion to the batch, not to the table; the read is one hash
-aggregate with map-side combining.
+work in proportion to the batch, not to the table; the read is one
+aggregate with map-side combining over the latest snapshot written by
+``compact_trip_state`` and the batches after it.
 
 Pickup counts per zone and window follow the current versions, so a
 correction that moves a trip to another zone or window moves its count too,
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
-from cabindex.sources.trip_feed import FEED_COLUMNS, latest_versions
-from cabindex.streaming.batch_log import read_batches, write_batch
+from cabindex.sources.trip_feed import latest_versions
+from cabindex.streaming.batch_log import compact, read_folded, write_batch
 
 WINDOW = "15 minutes"
 
@@ -64,8 +65,12 @@ def start_trip_upserts(
 
 def current_trips(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current version of every trip merged so far."""
-    versions = read_batches(spark, f"{state_dir.rstrip('/')}/versions", TAXI_TRIP_SCHEMA)
-    return latest_versions(versions.select(*FEED_COLUMNS))
+    return read_folded(spark, f"{state_dir.rstrip('/')}/versions", TAXI_TRIP_SCHEMA, latest_versions)
+
+
+def compact_trip_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the version log written so far into one base snapshot of current trips."""
+    return compact(spark, f"{state_dir.rstrip('/')}/versions", TAXI_TRIP_SCHEMA, latest_versions)
 
 
 def zone_window_pickups(trips: DataFrame, window: str = WINDOW) -> DataFrame:

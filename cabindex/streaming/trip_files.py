@@ -36,7 +36,7 @@ from cabindex.sources.trip_lines import (
     classify_lines,
     rejected_lines,
 )
-from cabindex.streaming.batch_log import read_batches, write_batch
+from cabindex.streaming.batch_log import compact, read_batches, read_folded, write_batch
 
 TRIP_TABLE_SCHEMA = T.StructType(
     [
@@ -134,7 +134,7 @@ def start_route_index_stream(
     (``<state>/partials``) and its quarantine (``<state>/quarantine``). Sums
     and counts merge by addition, so the index over all files is one
     aggregate over the partials, whose size is bounded by the key space
-    times the number of batches.
+    times the number of batches since the last ``compact_route_index``.
     """
     partials_dir = f"{state_dir.rstrip('/')}/partials"
     quarantine_dir = f"{state_dir.rstrip('/')}/quarantine"
@@ -150,17 +150,25 @@ def start_route_index_stream(
     return _start(stream, handle, checkpoint_dir, "route_index_stream", available_now)
 
 
-def current_counted_index(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The counted route index over every batch processed so far."""
-    partials = read_batches(spark, f"{state_dir.rstrip('/')}/partials", PARTIAL_INDEX_SCHEMA)
-    summed = partials.groupBy(*KEY).agg(
+def _sum_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*KEY).agg(
         F.sum("trips").alias("trips"),
         F.sum("sum_minutes").alias("sum_minutes"),
         F.sum("sum_amount").cast(SUM_AMOUNT_TYPE).alias("sum_amount"),
     )
+
+
+def current_counted_index(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counted route index over every batch processed so far."""
+    summed = read_folded(spark, f"{state_dir.rstrip('/')}/partials", PARTIAL_INDEX_SCHEMA, _sum_partials)
     return with_means(summed).select(*COUNTED_INDEX_COLUMNS)
 
 
+def compact_route_index(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the per-batch partials written so far into one base snapshot (see ``batch_log.compact``)."""
+    return compact(spark, f"{state_dir.rstrip('/')}/partials", PARTIAL_INDEX_SCHEMA, _sum_partials)
+
+
 def current_route_index(spark: SparkSession, state_dir: str) -> DataFrame:
     """The route index over every batch processed so far."""
     return current_counted_index(spark, state_dir).select(*INDEX_COLUMNS)
