@@ -10,7 +10,7 @@ stays short and a lost executor recomputes a few rounds, not the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabindex.operators.route_index import complete_trips
@@ -43,22 +43,20 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def _rank_round(ranks: DataFrame, norm: DataFrame, n: int, damping: float) -> DataFrame:
-    """One power-iteration round.
-
-    Mass that follows edges is ``d * sum(rank(u) * p(u, v))``; everything
-    else (teleport and the rank of dangling nodes) is spread evenly, and
-    because ranks sum to 1 it equals 1 minus the followed mass. A window over
-    the node list (one row per zone) adds that share without a second pass
-    over the previous ranks. ``norm`` holds a zero-weight self edge for every
-    node, so every node gets a row without a join against the node list.
+    """One round of ``y(v) = (1 - d) / N + d * sum(y(u) * p(u, v))``.
+
+    Mass reaching a dangling node leaves the vector here; spreading it
+    evenly instead would only rescale the fixed point, so the ranks are the
+    fixed point divided by its sum. A round is then one join and one
+    aggregate with no global sum. ``norm`` holds a zero-weight self edge
+    for every node, so every node gets a row without a join against the
+    node list.
     """
-    followed = (
+    return (
         norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
         .groupBy(F.col("dst").alias("node"))
-        .agg((F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("followed"))
+        .agg((F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
     )
-    spread = (F.lit(1.0) - F.sum("followed").over(Window.partitionBy())) / F.lit(float(n))
-    return followed.select("node", (F.col("followed") + spread).alias("rank"))
 
 
 def flow_rank(
@@ -100,7 +98,8 @@ def flow_rank(
         )
         if moved is None or moved <= tolerance:
             break
-    return ranks.select(F.col("node").cast("int").alias("zone_id"), "rank")
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select(F.col("node").cast("int").alias("zone_id"), (F.col("rank") / total).alias("rank"))
 
 
 def hops_from(edges: DataFrame, start: int) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from cabindex.functions.sql_functions import register_trip_functions
 from cabindex.operators.route_index import (
-    INDEX_COLUMNS,
-    KEY,
     build_index,
     build_index_with_counts,
     coarse_index,
@@ -28,9 +26,7 @@ from cabindex.sources.tables import read_table, spread_small_input, table_path
 from cabindex.sources.trip_feed import latest_versions
 from cabindex.sources.trip_lines import (
     INGEST_OUTCOMES,
-    TRIP_COLUMNS,
     classify_lines,
-    fail_on_malformed,
     parse_trips,
     read_ingested_trips,
     read_trip_lines,
@@ -295,12 +291,3 @@ SQL_TRIP_FUNCTIONS_SQL = f"""
 SELECT source_file, line_no, weekday, lpad(CAST(hour AS VARCHAR), 2, '0') AS hour_text, minutes
 FROM ({TRIP_FEATURES_SQL}) t
 """
-
-__all__ = [
-    "INDEX_COLUMNS",
-    "KEY",
-    "build_route_index",
-    "built_index",
-    "fail_on_malformed",
-    "saved_index",
-]

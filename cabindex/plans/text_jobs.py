@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabindex.operators.lookup import lookup_many
-from cabindex.operators.route_index import INDEX_COLUMNS, KEY
-from cabindex.plans.index_jobs import built_index, saved_index
+from cabindex.operators.route_index import KEY
+from cabindex.plans.index_jobs import built_index
 from cabindex.plans.lookup_jobs import VALID_REQUEST_KEYS_SQL
 from cabindex.plans.trip_sql import ROUTE_INDEX_SQL
 from cabindex.session import work_dir
@@ -173,5 +173,3 @@ def route_index_rebuild_from_text(spark: SparkSession, data_dir: str) -> DataFra
 
 
 ROUTE_INDEX_REBUILD_FROM_TEXT_SQL = DISTINCT_TEXT_INDEX_SQL
-
-__all__ = ["INDEX_COLUMNS", "saved_index"]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabindex.functions.trip_columns import two_digit_hour
-from cabindex.operators.route_index import INDEX_COLUMNS, KEY
+from cabindex.operators.route_index import INDEX_COLUMNS
 
 # A number written as decimal or exponent text, for example 3.5, -2, 1e+16.
 NUMBER_TEXT = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -142,16 +142,3 @@ def export_index_text(index: DataFrame, path: str, *, layout: str = "nested") ->
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text export folder, in column ``line``."""
     return spark.read.text(path).select(F.col("value").alias("line"))
-
-
-__all__ = [
-    "KEY",
-    "classify_index_lines",
-    "distinct_index",
-    "export_index_text",
-    "import_index_lines",
-    "nested_lines",
-    "pair_lines",
-    "read_exported_lines",
-    "read_index_text",
-]
