@@ -1,0 +1,139 @@
+"""Pickups per zone and 15-minute window, kept by a stateful stream over the typed feed.
+
+Each trip counts once, in its current version (latest ``received_at``).
+The stream keeps, per ``trip_id``, the version it counted in Spark's state
+store. A newer version emits ``-1`` for the zone and window it was counted
+in and ``+1`` for its new zone and window, so a correction that moves a trip
+moves its count, and an older version arriving late changes nothing.
+Versions with a null zone are not counted. The deltas of every micro-batch
+go to an idempotent batch log; the counts are their sum per zone and
+window, compacted like the other batch logs.
+
+State is evicted by an event-time timeout on a ``received_at`` watermark,
+``STATE_HORIZON`` after a trip's newest version, which is longer than the
+seven days records may arrive late. State size then follows the trips
+seen in that horizon, not the whole feed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from cabindex.streaming.batch_log import compact, read_folded, write_batch
+from cabindex.streaming.trip_feed import WINDOW, landed_feed
+
+# How long a trip's counted version is remembered after its newest version arrived.
+STATE_HORIZON_DAYS = 9
+# Delay of the received_at watermark that drives state eviction.
+WATERMARK_DELAY = "1 hour"
+
+STATE_SCHEMA = "received_us long, pickup_id int, window_start string"
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("pickup_id", T.IntegerType()),
+        T.StructField("window_start", T.StringType()),
+        T.StructField("delta", T.LongType()),
+    ]
+)
+
+
+def _track_versions(horizon_ms: int):
+    def track(key, batches, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        received = -1
+        pickup = window = None
+        for pdf in batches:
+            stamps = pdf["received_us"].to_numpy()
+            i = int(stamps.argmax())
+            if stamps[i] > received:
+                received = int(stamps[i])
+                pickup, window = pdf["pickup_id"].iat[i], pdf["window_start"].iat[i]
+        pickup = None if pd.isna(pickup) else int(pickup)
+        window = None if window is None or pd.isna(window) else str(window)
+        zones, windows, deltas = [], [], []
+        if state.exists:
+            old_received, old_pickup, old_window = state.get
+            if received <= old_received:
+                return
+            if old_pickup is not None and old_window is not None:
+                zones.append(old_pickup)
+                windows.append(old_window)
+                deltas.append(-1)
+        if pickup is not None and window is not None:
+            zones.append(pickup)
+            windows.append(window)
+            deltas.append(1)
+        state.update((received, pickup, window))
+        state.setTimeoutTimestamp(received // 1000 + horizon_ms)
+        if deltas:
+            yield pd.DataFrame({"pickup_id": zones, "window_start": windows, "delta": deltas})
+
+    return track
+
+
+def start_zone_window_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    *,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep per-zone, per-window pickup counts current as feed files land."""
+    deltas_dir = f"{state_dir.rstrip('/')}/deltas"
+    feed = landed_feed(spark, landing_dir, files_per_batch=files_per_batch).withWatermark("received_at", WATERMARK_DELAY)
+    prepared = feed.select(
+        "trip_id",
+        "received_at",
+        F.unix_micros("received_at").alias("received_us"),
+        "pickup_id",
+        F.window("pickup_ts", WINDOW).start.cast("string").alias("window_start"),
+    )
+    deltas = prepared.groupBy("trip_id").applyInPandasWithState(
+        _track_versions(STATE_HORIZON_DAYS * 86_400_000),
+        DELTA_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        "EventTimeTimeout",
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, deltas_dir, batch_id)
+
+    writer = (
+        deltas.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .queryName("zone_window_counts")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("pickup_id", "window_start").agg(F.sum("delta").alias("delta"))
+
+
+def current_zone_window_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Pickups per zone and window (``pickup_id, window_start, window_end, trips``) counted so far."""
+    summed = read_folded(spark, f"{state_dir.rstrip('/')}/deltas", DELTA_SCHEMA, _sum_deltas)
+    start = F.col("window_start").cast("timestamp_ntz")
+    return summed.where(F.col("delta") > 0).select(
+        "pickup_id",
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {WINDOW.split()[0]} MINUTES")).alias("window_end"),
+        F.col("delta").alias("trips"),
+    )
+
+
+def compact_zone_window_counts(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the per-batch deltas written so far into one base snapshot."""
+    return compact(spark, f"{state_dir.rstrip('/')}/deltas", DELTA_SCHEMA, _sum_deltas)
