@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabindex.functions.trip_columns import WEEKDAY_NAMES
+from cabindex.functions.trip_columns import WEEKDAY_NAMES, weekday_number
 from cabindex.operators.lookup import filter_index, lookup, lookup_many, lookup_many_sql, lookup_sql
 from cabindex.plans.index_jobs import saved_index
 from cabindex.plans.trip_sql import ROUTE_INDEX_SQL
@@ -19,7 +19,7 @@ from cabindex.sources.requests import (
 )
 from cabindex.sources.tables import read_table
 
-# The example keys the original lookup clients asked for.
+# Example keys for the single-key lookups: Monday 00:00 from zone 41 to 24, and Monday 02:00 from 246 to 239.
 POINT_KEY = {"weekday": 1, "hour": 0, "pickup_id": 41, "dropoff_id": 24}
 POINT_KEY_SQL = {"weekday": 1, "hour": 2, "pickup_id": 246, "dropoff_id": 239}
 
@@ -177,8 +177,6 @@ def route_lookup_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested weekday: valid requests, hits and the hit rate."""
     answers = route_lookup_batch_with_misses(spark, data_dir)
-    from cabindex.functions.trip_columns import weekday_number
-
     per_day = answers.groupBy("weekday").agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.col("found").cast("long")).alias("hits")
     )

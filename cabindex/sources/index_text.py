@@ -5,7 +5,7 @@ Two text layouts hold one index row per line:
 nested  ``(('monday', '00', '41', '24'), (3.5, 6.3))``
 pair    ``('monday', '00', '41', '24') (3.5, 6.3)``
 
-Older writers may print each mean as ``np.float64(3.5)`` and may end a pair
+Some writers print each mean as ``np.float64(3.5)`` and may end a pair
 line with a tab. Import trims trailing spaces and tabs and accepts exactly
 those two shapes; everything else is malformed and dropped. Both directions
 are row-wise projections over text lines, so they scale with the index and

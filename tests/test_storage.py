@@ -100,7 +100,7 @@ def test_text_round_trip(spark, index, scratch, layout):
     assert rows_of(back, *INDEX_COLUMNS) == sorted(INDEX_ROWS)
 
 
-# Index lines as older tools wrote them, with damaged ones; made up for the test.
+# Index lines in both layouts, with damaged ones; made up for the test.
 TEXT_LINES = [
     ("(('monday', '00', '41', '24'), (3.5, 6.3))", ("monday", 0, 41, 24, 3.5, 6.3)),
     ("('monday', '00', '41', '24') (3.5, 6.3)\t", ("monday", 0, 41, 24, 3.5, 6.3)),
