@@ -27,9 +27,11 @@ from cabindex.sources.trip_feed import latest_versions
 from cabindex.sources.trip_lines import (
     INGEST_OUTCOMES,
     classify_lines,
+    first_line,
     parse_trips,
     read_ingested_trips,
     read_trip_lines,
+    read_trip_text_files,
     write_ingested,
 )
 
@@ -57,6 +59,28 @@ def build_route_index(
     return read_index(spark, output_path)
 
 
+def build_route_index_from_text(
+    spark: SparkSession,
+    paths: str | list[str],
+    output_path: str,
+    *,
+    header: str | None = None,
+    on_malformed: str = "drop",
+    allow_extra_fields: bool = False,
+) -> DataFrame:
+    """Build and save the route index from raw comma-separated trip files read as text.
+
+    Without ``header`` the first line of the input is taken as the header,
+    and lines equal to it are header lines wherever they appear; a file
+    without a header loses no trip. Returns the saved index read back.
+    """
+    lines = read_trip_text_files(spark, paths)
+    header = header if header is not None else first_line(lines)
+    trips = parse_trips(lines, header=header, on_malformed=on_malformed, allow_extra_fields=allow_extra_fields)
+    write_index(build_index(trips), output_path)
+    return read_index(spark, output_path)
+
+
 def accepted_trip_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Typed trips of the data folder's raw trip files (default ingest rules)."""
     return parse_trips(read_table(spark, data_dir, "trip_file_lines"), **options)

@@ -299,3 +299,30 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(INGESTED_SCHEMA).parquet(path)
     return df.where(F.col("reason") != "accepted").select("source_file", "line_no", "reason", "line")
 
+
+def read_trip_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw trip files read as text: ``source_file, line_no, value``, one row per line.
+
+    Files are split across tasks like any text input; Spark's reader ends
+    lines at ``\n``, ``\r`` or ``\r\n``. Line numbers are not known
+    without a sequential pass per file, so ``line_no`` is null and headers
+    are recognised by their text (see ``first_line``).
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value"),
+    )
+
+
+def first_line(lines: DataFrame) -> str | None:
+    """The text of the first line of the input, used as the header of every file.
+
+    One row comes back to the driver. Pass the header text explicitly to
+    skip this step when all files are known to share it.
+    """
+    row = lines.select(strip_carriage_return("value").alias("v")).first()
+    return None if row is None else row.v
+

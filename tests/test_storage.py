@@ -171,3 +171,30 @@ def test_ingest_keeps_rejects_apart_in_one_table(spark, scratch):
     quarantine = read_quarantine(spark, path)
     assert rows_of(quarantine, "source_file", "line_no", "reason", "line") == [("x.csv", 3, "field_count", "a,b"), ("x.csv", 6, "bad_zone", files["x.csv"][5])]
     assert rows_of(quarantine, "source_file", "line_no", "reason") == rows_of(rejected_lines(classify_lines(lines)), "source_file", "line_no", "reason")
+
+
+def test_build_from_text_files_matches_line_table(spark, scratch):
+    from cabindex.plans.index_jobs import build_route_index_from_text
+    from cabindex.sources.trip_lines import first_line, read_trip_text_files
+
+    files = {
+        "a.csv": [HEADER, trip_line("2025-03-03 00:21:05", "2025-03-03 00:24:23", "41", "24", "5.80"), "",
+                  trip_line("2025-03-10 00:59:59", "2025-03-10 01:04:58", "41", "24", "6.80"), "a,b"],
+        "b.csv": [HEADER, trip_line("2025-03-03 02:00:00", "2025-03-03 02:10:00", "246", "239", "15.30"), HEADER],
+        # A file without a header keeps its first trip.
+        "c.csv": [trip_line("2025-03-04 10:00:00", "2025-03-04 10:03:00", "7", "7", "4.00")],
+    }
+    folder = f"{scratch}/text"
+    import os
+
+    os.makedirs(folder)
+    for name, texts in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write("\r\n".join(texts) + "\r\n")
+    lines = read_trip_text_files(spark, folder)
+    assert first_line(lines) in (HEADER, files["c.csv"][0])
+    index = build_route_index_from_text(spark, folder, f"{scratch}/index", header=HEADER)
+    with_numbers = lines_df(spark, files)
+    want = build_index_with_counts(parse_trips(with_numbers, header=HEADER)).select(*INDEX_COLUMNS)
+    assert rows_of(index, *INDEX_COLUMNS) == rows_of(want, *INDEX_COLUMNS)
+    assert len(index.collect()) == 3
