@@ -23,7 +23,7 @@ from cabindex.sources.trip_feed import latest_versions, null_counts, redelivery_
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
 from cabindex.sources.trip_lines import classify_lines, parse_trips
 
-from conftest import HEADER, lines_df, trip_line
+from trip_rows import HEADER, lines_df, trip_line
 
 DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 

@@ -9,7 +9,7 @@ from cabindex.operators.route_index import INDEX_SCHEMA
 from cabindex.sources.requests import request_weekday_names, valid_request_keys, validate_requests
 from cabindex.sources.tables import ROUTE_REQUEST_SCHEMA
 
-from conftest import rows_of
+from trip_rows import rows_of
 
 INDEX_ROWS = [
     ("monday", 0, 41, 24, 3.5, 6.3),

@@ -20,7 +20,7 @@ from cabindex.operators.route_index import (
 )
 from cabindex.sources.trip_lines import parse_trips
 
-from conftest import HEADER, lines_df, rows_of, trip_line
+from trip_rows import HEADER, lines_df, rows_of, trip_line
 
 
 def random_files(seed: int, n_files: int = 3, n_lines: int = 300):

@@ -29,7 +29,7 @@ from cabindex.sources.trip_lines import (
     write_ingested,
 )
 
-from conftest import HEADER, lines_df, rows_of, trip_line
+from trip_rows import HEADER, lines_df, rows_of, trip_line
 
 INDEX_ROWS = [
     ("monday", 0, 41, 24, 3.5, 6.3),

@@ -10,7 +10,7 @@ from cabindex.functions.trip_columns import parse_wall_timestamp
 from cabindex.operators.route_index import build_index, trip_features
 from cabindex.sources.trip_lines import accepted_trips, classify_lines, parse_trips
 
-from conftest import HEADER, lines_df, rows_of, trip_line
+from trip_rows import HEADER, lines_df, rows_of, trip_line
 
 # Invented trip lines covering every ingest rule; the expected reason is beside each.
 GOLDEN_A = [
