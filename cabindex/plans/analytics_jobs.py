@@ -8,6 +8,7 @@ from cabindex.operators.route_sketches import distinct_routes, heavy_hitter_rout
 from cabindex.operators.trip_stats import (
     borough_flows,
     route_daily_stats,
+    route_direction_asymmetry,
     route_duration_medians,
     route_peak_hours,
     top_routes_per_weekday,
@@ -168,3 +169,23 @@ r(node, hops) AS (
   SELECT e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.node WHERE r.hops < 400)
 SELECT CAST(node AS INTEGER) AS zone_id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY node
 """
+
+
+def route_direction_asymmetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and average minutes in each direction of every zone pair, to show one-sided routes."""
+    return route_direction_asymmetry(_trips(spark, data_dir))
+
+
+ROUTE_DIRECTION_ASYMMETRY_SQL = f"""
+WITH r AS (SELECT pickup_id, dropoff_id, count(*) AS n, sum(minutes) AS m FROM ({TRIP_FEATURES_SQL}) t
+           WHERE pickup_id <> dropoff_id GROUP BY 1, 2)
+SELECT least(pickup_id, dropoff_id) AS zone_a, greatest(pickup_id, dropoff_id) AS zone_b,
+       CAST(sum(CASE WHEN pickup_id < dropoff_id THEN n ELSE 0 END) AS BIGINT) AS trips_ab,
+       CAST(sum(CASE WHEN pickup_id > dropoff_id THEN n ELSE 0 END) AS BIGINT) AS trips_ba,
+       CAST(sum(CASE WHEN pickup_id < dropoff_id THEN m END) AS DOUBLE)
+         / nullif(sum(CASE WHEN pickup_id < dropoff_id THEN n ELSE 0 END), 0) AS average_duration_ab,
+       CAST(sum(CASE WHEN pickup_id > dropoff_id THEN m END) AS DOUBLE)
+         / nullif(sum(CASE WHEN pickup_id > dropoff_id THEN n ELSE 0 END), 0) AS average_duration_ba
+FROM r GROUP BY 1, 2
+"""
+

@@ -13,6 +13,7 @@ from cabindex.operators.route_sketches import distinct_routes, heavy_hitter_rout
 from cabindex.operators.trip_quality import anomaly_counts, header_check, repeated_lines, unknown_zones
 from cabindex.operators.trip_stats import (
     borough_flows,
+    route_direction_asymmetry,
     route_duration_medians,
     route_peak_hours,
     top_routes_per_weekday,
@@ -222,3 +223,17 @@ def test_feed_dedup_redelivery_and_nulls(spark):
 def test_sum_of_hot_zone_trips(spark, trips, pdf):
     hot = trips.where(F.col("pickup_id") == 132).count()
     assert hot == int((pdf.pickup_id == 132).sum()) and hot > len(pdf) / 4
+
+
+def test_direction_asymmetry(spark, trips, pdf):
+    got = {(r.zone_a, r.zone_b): r for r in route_direction_asymmetry(trips).collect()}
+    off = pdf[pdf.pickup_id != pdf.dropoff_id]
+    pairs = {(min(a, b), max(a, b)) for a, b in zip(off.pickup_id, off.dropoff_id)}
+    assert set(got) == pairs
+    for a, b in pairs:
+        ab = off[(off.pickup_id == a) & (off.dropoff_id == b)]
+        ba = off[(off.pickup_id == b) & (off.dropoff_id == a)]
+        r = got[(a, b)]
+        assert (r.trips_ab, r.trips_ba) == (len(ab), len(ba))
+        assert r.average_duration_ab == (pytest.approx(ab.minutes.mean()) if len(ab) else None)
+        assert r.average_duration_ba == (pytest.approx(ba.minutes.mean()) if len(ba) else None)

@@ -62,6 +62,7 @@ CASES = [
     (analytics_jobs.route_duration_median, analytics_jobs.ROUTE_DURATION_MEDIAN_SQL),
     (analytics_jobs.zone_activity_job, analytics_jobs.ZONE_ACTIVITY_SQL),
     (analytics_jobs.zone_reachability_hops, analytics_jobs.ZONE_REACHABILITY_HOPS_SQL),
+    (analytics_jobs.route_direction_asymmetry_job, analytics_jobs.ROUTE_DIRECTION_ASYMMETRY_SQL),
     (merge_jobs.route_index_incremental_merge, merge_jobs.ROUTE_INDEX_INCREMENTAL_MERGE_SQL),
 ]
 
