@@ -57,13 +57,19 @@ def write_index(index: DataFrame, path: str, *, columns: list[str] | None = None
 
     When nothing is saved at ``path`` yet the index is written there
     directly: Spark's commit protocol publishes files only when the whole
-    job succeeds, so a failed build leaves no index behind.
+    job succeeds, and the folder the failed write created is removed, so a
+    failed build leaves no index behind.
     """
     spark = index.sparkSession
     columns = columns or INDEX_COLUMNS
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
-        write_partitioned_index(index, path, columns)
+        try:
+            write_partitioned_index(index, path, columns)
+        except Exception:
+            # The folder did not exist before this write; leave nothing of a failed build.
+            remove_own_folder(spark, path)
+            raise
         return
     staging = work_dir(spark, "index-staging")
     write_partitioned_index(index, staging, columns)

@@ -70,6 +70,17 @@ def _files(bad: bool):
     return {"x.csv": lines}
 
 
+def test_failed_strict_build_leaves_nothing_on_a_fresh_target(spark, scratch):
+    import os
+
+    bad = f"{scratch}/bad_lines"
+    lines_df(spark, _files(True)).write.parquet(bad)
+    out = f"{scratch}/fresh"
+    with pytest.raises(PySparkException):
+        build_route_index(spark, bad, out, on_malformed="fail")
+    assert not os.path.exists(out)
+
+
 def test_failed_strict_build_keeps_earlier_index(spark, scratch):
     good = f"{scratch}/good_lines"
     bad = f"{scratch}/bad_lines"
