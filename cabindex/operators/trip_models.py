@@ -61,10 +61,22 @@ def holdout_split(rows: DataFrame, buckets: int = HOLDOUT_BUCKETS) -> tuple[Data
     return rows.where(bucket != 0), rows.where(bucket == 0)
 
 
+# Rollup column order: each back-off level is a prefix of it.
+ROLLUP_ORDER = ["pickup_id", "dropoff_id", "weekday", "hour"]
+
+
 def _level_name(key: list[str]) -> str:
     return "all" if not key else "_".join(key)
 
 
+def _grouping_id(key: list[str]) -> int:
+    """``grouping_id()`` of a rollup level: one bit per rollup column left out, first column highest."""
+    bits = 0
+    for c in ROLLUP_ORDER:
+        bits = (bits << 1) | (0 if c in key else 1)
+    return bits
+
+
 @dataclass
 class BackoffModel:
     """Per-level statistics of the target; see the module text for the estimate.
@@ -95,16 +107,20 @@ class BackoffModel:
     ) -> "BackoffModel":
         if statistic not in ("mean", "median"):
             raise ValueError(f"statistic must be 'mean' or 'median', not {statistic!r}")
+        value = (
+            F.sum(target) if statistic == "mean" else F.percentile_approx(target, 0.5, QUANTILE_ACCURACY)
+        ).cast("double")
+        # The levels are the prefixes of one rollup, so a single scan computes them all.
+        rolled = rows.rollup(*ROLLUP_ORDER).agg(
+            F.count(F.lit(1)).cast("double").alias("_n"), value.alias("_v"), F.grouping_id().alias("_level")
+        )
         levels = []
         for key in BACKOFF_LEVELS:
             name = _level_name(key)
-            value = (
-                F.sum(target) if statistic == "mean" else F.percentile_approx(target, 0.5, QUANTILE_ACCURACY)
-            ).cast("double")
-            agg = rows.groupBy(*key).agg(
-                F.count(F.lit(1)).cast("double").alias(f"n_{name}"), value.alias(f"v_{name}")
+            level = rolled.where(F.col("_level") == F.lit(_grouping_id(key))).select(
+                *key, F.col("_n").alias(f"n_{name}"), F.col("_v").alias(f"v_{name}")
             )
-            levels.append((key, agg))
+            levels.append((key, level))
         return cls(target, statistic, levels, prior_trips, min_support)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
