@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabindex.functions.trip_columns import hour_of_day, trip_minutes, weekday_name
+from cabindex.session import checkpoint_root
 
 # Key columns of the back-off levels, coarsest first (the empty key is all trips).
 BACKOFF_LEVELS = [
@@ -110,9 +111,13 @@ class BackoffModel:
         value = (
             F.sum(target) if statistic == "mean" else F.percentile_approx(target, 0.5, QUANTILE_ACCURACY)
         ).cast("double")
-        # The levels are the prefixes of one rollup, so a single scan computes them all.
-        rolled = rows.rollup(*ROLLUP_ORDER).agg(
-            F.count(F.lit(1)).cast("double").alias("_n"), value.alias("_v"), F.grouping_id().alias("_level")
+        # The levels are the prefixes of one rollup, so a single scan computes them all. The
+        # result, bounded by the key space, is read once per level, so it is checkpointed.
+        checkpoint_root(rows.sparkSession)
+        rolled = (
+            rows.rollup(*ROLLUP_ORDER)
+            .agg(F.count(F.lit(1)).cast("double").alias("_n"), value.alias("_v"), F.grouping_id().alias("_level"))
+            .checkpoint(eager=True)
         )
         levels = []
         for key in BACKOFF_LEVELS:
