@@ -209,6 +209,10 @@ def fare_anomaly_scores(rows: DataFrame, *, min_group_trips: int = 5) -> DataFra
     all trips'. Medians come from bounded-size quantile sketches. ``score``
     is the larger of the two scores, and ``flagged`` marks scores above 5.
     """
+    # Every statistic below reads the trips again; materialise them once so the
+    # work that produced them (such as picking current versions) is not repeated.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     levels = [["pickup_id", "dropoff_id", "hour"], ["pickup_id", "dropoff_id"]]
     out = rows
     for i, key in enumerate(levels):
