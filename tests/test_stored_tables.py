@@ -109,6 +109,36 @@ def test_job_matches_statement(spark, data_root, job, sql):
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
 
 
+# Jobs most exposed to nulls, repeated rows and repeated keys.
+ODD_CASES = [
+    (index_jobs.route_index_build, ROUTE_INDEX_SQL),
+    (index_jobs.ingest_reject_counts, index_jobs.INGEST_REJECT_COUNTS_SQL),
+    (index_jobs.route_index_from_trips, index_jobs.ROUTE_INDEX_FROM_TRIPS_SQL),
+    (index_jobs.route_index_latest_trips, index_jobs.ROUTE_INDEX_LATEST_TRIPS_SQL),
+    (audit_jobs.trip_dedup_latest, audit_jobs.TRIP_DEDUP_LATEST_SQL),
+    (audit_jobs.trip_redelivery_report, audit_jobs.TRIP_REDELIVERY_REPORT_SQL),
+    (audit_jobs.trip_feed_null_counts, audit_jobs.TRIP_FEED_NULL_COUNTS_SQL),
+    (lookup_jobs.request_validation, lookup_jobs.REQUEST_VALIDATION_SQL),
+    (lookup_jobs.route_lookup_batch_with_misses, lookup_jobs.ROUTE_LOOKUP_BATCH_WITH_MISSES_SQL),
+    (text_jobs.index_text_import, text_jobs.INDEX_TEXT_IMPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_matches_statement_on_odd_tables(spark, data_root, job, sql):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    df = job(spark, folder)
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    cols, want = _duck(folder, sql)
+    want = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
+    assert df.columns == list(cols)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+
+
 def test_strict_ingest_fails_on_stored_lines(spark, data_root):
     from pyspark.errors import PySparkException
 
