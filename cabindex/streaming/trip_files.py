@@ -29,6 +29,7 @@ from cabindex.operators.route_index import (
     build_index_with_counts,
     with_means,
 )
+from cabindex.sources.index_store import read_index, write_index
 from cabindex.sources.trip_lines import (
     TRIP_COLUMNS,
     TRIP_LINE_SCHEMA,
@@ -127,6 +128,7 @@ def start_route_index_stream(
     *,
     files_per_batch: int = 1,
     available_now: bool = True,
+    publish: bool = True,
 ) -> StreamingQuery:
     """Keep the route index current as trip files land.
 
@@ -135,6 +137,9 @@ def start_route_index_stream(
     and counts merge by addition, so the index over all files is one
     aggregate over the partials, whose size is bounded by the key space
     times the number of batches since the last ``compact_route_index``.
+    With ``publish`` the index over all batches so far is saved after every
+    batch at ``<state>/index``, the weekday-partitioned table lookups read
+    (``published_route_index``); a replayed batch publishes the same table.
     """
     partials_dir = f"{state_dir.rstrip('/')}/partials"
     quarantine_dir = f"{state_dir.rstrip('/')}/quarantine"
@@ -145,6 +150,8 @@ def start_route_index_stream(
         write_batch(counted, partials_dir, batch_id)
         write_batch(rejected_lines(classified), quarantine_dir, batch_id)
         classified.unpersist()
+        if publish:
+            write_index(current_route_index(spark, state_dir), _published_dir(state_dir))
 
     stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch)
     return _start(stream, handle, checkpoint_dir, "route_index_stream", available_now)
@@ -172,3 +179,13 @@ def compact_route_index(spark: SparkSession, state_dir: str) -> int | None:
 def current_route_index(spark: SparkSession, state_dir: str) -> DataFrame:
     """The route index over every batch processed so far."""
     return current_counted_index(spark, state_dir).select(*INDEX_COLUMNS)
+
+
+def _published_dir(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/index"
+
+
+def published_route_index(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The index table the stream saved after its latest batch."""
+    return read_index(spark, _published_dir(state_dir))
+
