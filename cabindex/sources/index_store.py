@@ -47,6 +47,8 @@ def write_partitioned_index(df: DataFrame, path: str, columns: list[str], mode:
         .repartition("weekday", bucket)
         .sortWithinPartitions("hour", "pickup_id", "dropoff_id")
         .write.mode(mode)
+        # A rebuild replaces every weekday folder, whatever the session's overwrite mode.
+        .option("partitionOverwriteMode", "static")
         .partitionBy("weekday")
         .parquet(path)
     )

@@ -55,6 +55,18 @@ def test_save_overwrite_reload(spark, index, scratch):
     assert rows_of(back, *INDEX_COLUMNS) == sorted(INDEX_ROWS)
 
 
+def test_rebuild_replaces_every_weekday_even_in_dynamic_mode(spark, index, scratch):
+    path = f"{scratch}/index"
+    write_index(index, path)
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_index(index.where(F.col("weekday") == "monday"), path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    assert rows_of(read_index(spark, path), "weekday") == [("monday",), ("monday",)]
+
+
 def test_lookup_on_saved_index_prunes_and_pushes_down(spark, index, scratch):
     path = f"{scratch}/index"
     write_index(index, path)
