@@ -25,45 +25,43 @@ NUMBER_TEXT = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A mean: a number, optionally wrapped as np.float64(...).
 MEAN_TEXT = rf"(?:np\.float64\({NUMBER_TEXT}\)|{NUMBER_TEXT})"
 KEY_TEXT = r"\('([a-z]+)', '([0-9]{2})', '([0-9]+)', '([0-9]+)'\)"
-NESTED_LINE = rf"^\({KEY_TEXT}, \(({MEAN_TEXT}), ({MEAN_TEXT})\)\)\z"
-PAIR_LINE = rf"^{KEY_TEXT} \(({MEAN_TEXT}), ({MEAN_TEXT})\)\z"
 
 IMPORTED_COLUMNS = ["source_file", "line_no"] + INDEX_COLUMNS
 
 
-def _mean_value(text: Column) -> Column:
-    bare = F.regexp_replace(text, r"^np\.float64\((.*)\)$", "$1")
-    return bare.try_cast("double")
-
-
 def trim_index_line(value: str | Column) -> Column:
     """Line text without trailing spaces and tabs."""
     v = F.col(value) if isinstance(value, str) else value
     return F.regexp_replace(v, r"[ \t]+\z", "")
 
 
+# Either layout, as one pattern: a line is checked with a single match.
+INDEX_LINE = rf"^(?:\({KEY_TEXT}, \(({MEAN_TEXT}), ({MEAN_TEXT})\)\)|{KEY_TEXT} \(({MEAN_TEXT}), ({MEAN_TEXT})\))\z"
+
+
 def classify_index_lines(lines: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and the decoded index columns to rows of index text (``value``)."""
-    line = trim_index_line("value")
-    df = lines.withColumn("_line", line)
-    nested = F.col("_line").rlike(NESTED_LINE)
-    pair = F.col("_line").rlike(PAIR_LINE)
-    df = df.withColumn("_nested", nested).withColumn("well_formed", nested | pair)
-
-    def part(i: int) -> Column:
-        return F.when(
-            F.col("_nested"), F.regexp_extract(F.col("_line"), NESTED_LINE, i)
-        ).when(F.col("well_formed"), F.regexp_extract(F.col("_line"), PAIR_LINE, i))
+    """Add ``well_formed`` and the decoded index columns to rows of index text (``value``).
+
+    A well-formed line, stripped of its quotes, parentheses and
+    ``np.float64`` wrappers, is six tokens separated by ``", "`` or ``" "``:
+    weekday, hour, both zones and both means.
+    """
+    df = lines.withColumn("_line", trim_index_line("value")).withColumn("well_formed", F.col("_line").rlike(INDEX_LINE))
+    bare = F.regexp_replace(F.col("_line"), r"np\.float64\(|[()']", "")
+    df = df.withColumn("_tok", F.when(F.col("well_formed"), F.split(bare, ", | ", -1)))
+
+    def tok(i: int) -> Column:
+        return F.get(F.col("_tok"), i)
 
     return df.select(
         *lines.columns,
         "well_formed",
-        part(1).alias("weekday"),
-        part(2).try_cast("int").alias("hour"),
-        part(3).try_cast("int").alias("pickup_id"),
-        part(4).try_cast("int").alias("dropoff_id"),
-        _mean_value(part(5)).alias("average_duration"),
-        _mean_value(part(6)).alias("average_amount"),
+        tok(0).alias("weekday"),
+        tok(1).try_cast("int").alias("hour"),
+        tok(2).try_cast("int").alias("pickup_id"),
+        tok(3).try_cast("int").alias("dropoff_id"),
+        tok(4).try_cast("double").alias("average_duration"),
+        tok(5).try_cast("double").alias("average_amount"),
     )
 
 
