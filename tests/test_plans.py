@@ -35,3 +35,30 @@ def test_batch_lookup_is_one_join(spark, data_root):
     plan = _plan(lookup_many(build_index(parse_trips(lines)), valid_request_keys(requests)))
     assert "Python" not in plan
     assert len(re.findall(r"Join", plan)) >= 1
+
+
+def test_bounded_broadcast_respects_its_bound(spark):
+    from cabindex.operators.joins import bounded_broadcast
+
+    big = spark.range(2000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(small, 100), "k")
+        plain = big.join(bounded_broadcast(small, 5), "k")
+        hinted.count(), plain.count()
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_small_scans_are_spread_and_large_ones_kept(spark):
+    from cabindex.sources.tables import spread_small_input
+
+    target = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(target + 2)
+    assert spread_small_input(one).rdd.getNumPartitions() == target
+    assert spread_small_input(many).rdd.getNumPartitions() == target + 2
