@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from cabindex.llm.words import Words, hash_words, split_words
 
 # Words, and stems of words, that a worker remembers. When there are more it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 2_500_000
 REMEMBERED_STEMS = 250_000
 
 # A word's ids are those of its letters and then those of these marks at its end.
@@ -31,6 +31,16 @@ def gathered(pool: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return pool[np.repeat(start - before, length) + np.arange(int(length.sum()))]
 
 
+def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values in order, where one of each is, and which of them each value is."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+    of = np.empty(len(values), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], of
+
+
 class TextEncoder:
     """Encodes texts without special tokens; ids are unsigned numbers of ``dtype``.
 
@@ -52,7 +62,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
-        self._start = self._length = np.zeros(0, np.int64)
+        self._start = self._length = np.zeros(0, np.int32)
         self._pool = np.zeros(0, self.dtype)
         self._stems: dict[str, np.ndarray] = {}
 
@@ -76,7 +86,7 @@ class TextEncoder:
             ids = self._ids([(t or b"").decode() for t in texts])
             return np.concatenate([np.zeros(0, self.dtype), *ids]), np.cumsum([0, *map(len, ids)])
         words = split_words(texts)
-        different, example, of = np.unique(hash_words(words), return_index=True, return_inverse=True)
+        different, example, of = _different(hash_words(words))
         at = self._known(different)
         if (new := np.flatnonzero(at < 0)).size:
             if len(self._hashes) + len(new) > REMEMBERED_WORDS:
@@ -117,11 +127,10 @@ class TextEncoder:
         length = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
         start = len(self._pool) + np.cumsum(length) - length
         self._pool = np.concatenate([self._pool, *ids])
-        hashes = np.concatenate([self._hashes, hashes])
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._start = np.concatenate([self._start, start])[order]
-        self._length = np.concatenate([self._length, length])[order]
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._start = np.insert(self._start, at, start)
+        self._length = np.insert(self._length, at, length)
 
 
 def text_encoder(model: str) -> TextEncoder:
