@@ -44,7 +44,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.concat(F.lit(" "), plain, F.lit(" "))
     for spelling, canonical in SPELLINGS:
         plain = F.replace(plain, F.lit(spelling), F.lit(canonical))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
     return F.filter(
         lines, lambda x: (x != "") & ~x.rlike("^(c |portions )?copyright (c |[0-9]|year )|^all rights reserved$")
     )

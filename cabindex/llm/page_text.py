@@ -36,14 +36,14 @@ PLAIN = INLINE | set(
     "blockquote pre figure figcaption center details summary".split()
 )
 # A tag counts at most as much against a part as this many words for it.
-TAG_WORDS = 2
+TAG_WORDS = 1
 # Names of elements and words in class, id and role that stand for other parts of a page than
-# its main text; they count as seen outside it, before anything is learned.
+# its main text, wherever they are; these are not learned.
 ASIDE = """
 nav header footer aside form dialog ad ads advert advertisement banner breadcrumb comment comments consent cookie
 cookies menu navigation newsletter notice popup promo related reply share sidebar social sponsored subscribe toolbar
 """.split()
-PRIOR = 50
+ASIDE_WORD = -2.0
 
 WORD = re.compile(r"\S+")
 
@@ -56,7 +56,9 @@ class PageReader(HTMLParser):
         self.items: list[tuple] = []
         self._open: list[tuple[str, frozenset[str], bool, bool]] = [("", frozenset(), False, False)]
         self._block = 0
-        self.feed(html)
+        end = html.rfind("<")
+        cut = end >= 0 and ">" not in html[end:] and html[end + 1 : end + 2].strip(" <=0123456789") != ""
+        self.feed(html[:end] if cut else html)  # a page may be cut off within a tag
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,7 +98,7 @@ class Weights:
     """Scores of words by the features around them, and of tags, from pages with labelled main text."""
 
     def __init__(self, pages: list[str]):
-        words = {True: Counter(), False: Counter(dict.fromkeys(ASIDE, PRIOR))}
+        words = {True: Counter(), False: Counter()}
         tags: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for page in pages:
             for text, what, main, _ in PageReader(page).items:
@@ -106,6 +108,7 @@ class Weights:
                     words[main].update(dict.fromkeys(what, n))
         # The logarithm of the odds that what a feature stands around is main text.
         self.word = {f: self._odds(words, f) for f in words[True] | words[False]}
+        self.word.update(dict.fromkeys(ASIDE, ASIDE_WORD))
         self.tag = {t: max(-TAG_WORDS, min(-0.1, self._odds(tags, t))) for t in tags[True] | tags[False]}
 
     @staticmethod

@@ -92,14 +92,14 @@ def _star(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
             yield from ((root, i) for i in edge)
 
 
-def _bucket_links(max_bits: int):
+def _bucket_links(max_bits: int, compared: int):
     """Links within buckets, for rows sorted by bucket. Rows of too large buckets are passed on, without a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((0, 4), np.int64)
         for batch in batches:
             rows = np.column_stack([np.asarray(c) for c in batch.columns])
-            large = rows[:, 3] > COMPARED
+            large = rows[:, 3] > compared
             if large.any():
                 mask, print_ = rows[large, 0], rows[large, 2]
                 yield pa.RecordBatch.from_arrays(
@@ -129,11 +129,12 @@ def _bucket_links(max_bits: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a, b`` that connect all of the different fingerprints within ``max_bits`` bits of each other.
+def fingerprint_links(prints: DataFrame, max_bits: int, compared: int = COMPARED) -> DataFrame:
+    """Links ``a, b`` with the same connected groups as links between all fingerprints within ``max_bits`` bits.
 
-    Pairs that other links already connect are not listed, so a group of n
-    fingerprints gives about n links in a table and not n * n.
+    In each bucket only one link for each further member of a group is listed, so a group of n
+    fingerprints gives about n links in a table and not n * n. Buckets of more than
+    ``compared`` fingerprints are divided by further masks until they are smaller.
     """
     members = prints.select(F.lit(0).cast("long").alias("mask"), F.col("fingerprint"))
     links = []
@@ -149,7 +150,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
             rows.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("bucket"), "fingerprint")
             .withColumn("n", F.count("*").over(bucket))
             .where("n > 1")
-            .mapInArrow(_bucket_links(max_bits), "mask long, a long, b long"),
+            .mapInArrow(_bucket_links(max_bits, compared), "mask long, a long, b long"),
             "bucket-links",
         )
         links.append(found.where("b is not null").select("a", "b"))
