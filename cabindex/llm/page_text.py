@@ -146,9 +146,12 @@ def main_text(html: str, weights: Weights) -> str:
 
 def learned_weights(pages: DataFrame, most: int = LEARNED_PAGES) -> Weights:
     """Weights from up to ``most`` pages with an article element, chosen by a hash of their html."""
+    key = F.xxhash64("html")
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") < 1_000_000))
-    chosen = labelled.select("html", F.xxhash64("html").alias("key")).orderBy("key").limit(most)
-    return Weights([row.html for row in chosen.collect()])
+    # Only keys are compared first, so tasks send no pages but the chosen ones.
+    last = labelled.select(key.alias("key")).distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    chosen = labelled.where(key <= F.lit(last)).select("html").distinct()
+    return Weights(sorted(row.html for row in chosen.collect()))
 
 
 def main_text_column(html: Column, weights: Weights) -> Column:
