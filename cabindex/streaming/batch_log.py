@@ -23,6 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A file source skips files that are older than this, compared with the newest it has read. Files may
+# land long after they were last changed, so the limit is as good as none. The price: the driver
+# remembers the name of every file of that time, some hundred bytes each.
+MAX_FILE_AGE = "3650d"
+
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder of a batch-log table, replacing earlier attempts."""

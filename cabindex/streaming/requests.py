@@ -21,7 +21,7 @@ from cabindex.operators.lookup import ANSWER_WITH_MISSES_COLUMNS, lookup_many
 from cabindex.operators.route_index import INDEX_COLUMNS, KEY
 from cabindex.sources.requests import valid_request_keys
 from cabindex.sources.tables import ROUTE_REQUEST_SCHEMA
-from cabindex.streaming.batch_log import read_batches, write_batch
+from cabindex.streaming.batch_log import MAX_FILE_AGE, read_batches, write_batch
 
 # Distinct request keys of one micro-batch broadcast to pick index rows.
 MAX_BATCH_KEYS = 1_000_000
@@ -46,6 +46,7 @@ def landed_requests(spark: SparkSession, landing_dir: str, *, files_per_batch: i
         spark.readStream.schema(ROUTE_REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 

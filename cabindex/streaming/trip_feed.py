@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
 from cabindex.sources.trip_feed import latest_versions
-from cabindex.streaming.batch_log import compact, read_folded, write_batch
+from cabindex.streaming.batch_log import MAX_FILE_AGE, compact, read_folded, write_batch
 
 WINDOW = "15 minutes"
 
@@ -34,6 +34,7 @@ def landed_feed(spark: SparkSession, landing_dir: str, *, files_per_batch: int =
         spark.readStream.schema(TAXI_TRIP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 

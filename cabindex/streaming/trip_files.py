@@ -37,7 +37,7 @@ from cabindex.sources.trip_lines import (
     classify_lines,
     rejected_lines,
 )
-from cabindex.streaming.batch_log import compact, read_batches, read_folded, write_batch
+from cabindex.streaming.batch_log import MAX_FILE_AGE, compact, read_batches, read_folded, write_batch
 
 TRIP_TABLE_SCHEMA = T.StructType(
     [
@@ -77,6 +77,7 @@ def landed_trip_files(spark: SparkSession, landing_dir: str, *, files_per_batch:
         spark.readStream.schema(TRIP_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 
