@@ -2,7 +2,7 @@
 
 ``route_duration_quantiles``  Greenwald-Khanna quantile sketches per route (``percentile_approx``)
 ``distinct_routes``           HyperLogLog++ distinct counts per weekday (``approx_count_distinct``)
-``heavy_hitter_routes``       routes above a share of all trips, from mergeable per-task summaries
+``heavy_hitter_routes``       routes above a share of all trips, from frequent-items sketches (``approx_top_k``)
 
 Each sketch is merged across tasks, so the shuffle carries one small
 summary per group and task whatever the number of trips.
@@ -10,9 +10,10 @@ summary per group and task whatever the number of trips.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabindex.functions.trip_columns import trip_minutes, weekday_name
 from cabindex.operators.route_index import complete_trips
@@ -50,91 +51,28 @@ def distinct_routes(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     return f.groupBy("weekday").agg(F.approx_count_distinct("route", rsd).cast("long").alias("distinct_routes"))
 
 
-HEAVY_HITTER_SCHEMA = T.StructType(
-    [
-        T.StructField("pickup_id", T.IntegerType()),
-        T.StructField("dropoff_id", T.IntegerType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with ``capacity`` counters.
-
-    Counters grow to ``2 * capacity``; then the ``capacity + 1``-th largest
-    count is subtracted from all and non-positive ones are dropped. Every
-    subtraction removes at least ``capacity + 1`` times its amount from the
-    total, so each route is undercounted by at most rows / (capacity + 1).
-    """
-
-    def summarize(batches):
-        import numpy as np
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows += len(pdf)
-            pu = pdf["pickup_id"].to_numpy(dtype="int64")
-            do = pdf["dropoff_id"].to_numpy(dtype="int64")
-            key = pd.Series(np.left_shift(pu, 32) | np.bitwise_and(do, 0xFFFFFFFF))
-            counts = counts.add(key.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                values = counts.to_numpy()
-                cut = np.partition(values, len(values) - (capacity + 1))[len(values) - (capacity + 1)]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        keys = counts.index.to_numpy(dtype="int64")
-        low = keys & 0xFFFFFFFF
-        out = pd.DataFrame(
-            {
-                "pickup_id": pd.array(keys >> 32, dtype="Int32"),
-                "dropoff_id": pd.array(np.where(low >= 1 << 31, low - (1 << 32), low), dtype="Int32"),
-                "count": counts.to_numpy(dtype="int64"),
-                "rows": np.zeros(len(keys), dtype="int64"),
-            }
-        )
-        # One marker row carries the partition's row count.
-        marker = pd.DataFrame(
-            {
-                "pickup_id": pd.array([None], dtype="Int32"),
-                "dropoff_id": pd.array([None], dtype="Int32"),
-                "count": np.zeros(1, dtype="int64"),
-                "rows": np.array([rows], dtype="int64"),
-            }
-        )
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitter_routes(trips: DataFrame, *, report_share: float = 0.0015, error_share: float = 0.0005) -> DataFrame:
     """Directed routes with an estimated share of all trips of at least ``report_share``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1 / error_share)``
-    counters, so every route's count is undercounted by at most
-    ``error_share`` of that partition's trips and by at most ``error_share``
-    of all trips after the per-route sums. Summaries are merged by one small
-    aggregate. A route with exactly counted share ``s`` is estimated in
-    ``[s - error_share, s]``; reporting at ``report_share`` keeps every route
-    of at least ``report_share + error_share`` and drops every route below
-    ``report_share``.
+    ``approx_top_k`` keeps a frequent-items sketch for each task and merges them. Its estimates
+    are off by at most 3.5 / (4/3 of the items tracked) of all trips, so as many items are tracked
+    as keep that below ``error_share``. Every route of at least ``report_share + error_share`` is
+    reported, and none below ``report_share - error_share``.
     """
-    import math
-
-    capacity = math.ceil(1.0 / error_share)
-    routes = complete_trips(trips).select(F.col("pickup_id").cast("int"), F.col("dropoff_id").cast("int"))
-    summaries = routes.mapInPandas(_misra_gries(capacity), HEAVY_HITTER_SCHEMA)
-    # Marker rows form the (null, null) group, whose row sum is the trip count;
-    # the scalar subquery reads the same aggregate, so its shuffle is reused.
-    merged = summaries.groupBy("pickup_id", "dropoff_id").agg(
-        F.sum("count").alias("estimated_trips"), F.sum("rows").alias("_rows")
+    tracked = min(1_000_000, math.ceil(3.5 / error_share))
+    most = min(tracked, math.ceil(1 / max(report_share - error_share, 1 / tracked)))
+    # Both zones in one number, which the sketch holds as a primitive.
+    route = F.shiftleft(F.col("pickup_id").cast("long"), 32).bitwiseOR(
+        F.col("dropoff_id").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    )
+    found = (
+        complete_trips(trips)
+        .select(route.alias("route"))
+        .agg(F.expr(f"approx_top_k(route, {most}, {tracked})").alias("top"), F.count("*").alias("trips"))
+        .select("trips", F.inline("top"))
+    )
+    return found.where(F.col("count") >= report_share * F.col("trips")).select(
+        F.shiftright("item", 32).cast("int").alias("pickup_id"),
+        F.col("item").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("dropoff_id"),
+        F.col("count").alias("estimated_trips"),
     )
-    total = merged.where(F.col("pickup_id").isNull()).select("_rows").scalar()
-    return merged.where(
-        F.col("pickup_id").isNotNull() & (F.col("estimated_trips") >= F.lit(report_share) * total)
-    ).select("pickup_id", "dropoff_id", "estimated_trips")
