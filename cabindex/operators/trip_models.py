@@ -183,20 +183,22 @@ def evaluate(predictions: DataFrame, actual: str, predicted: str = "prediction")
     )
 
 
+# Spread of amounts (in money) and minutes that trips of any group are taken to have at least.
+LEAST_SPREAD = 1.0
+
+
 def _group_stats(rows: DataFrame, key: list[str], i: int) -> DataFrame:
     med = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias(f"n{i}"),
         F.percentile_approx("amount", 0.5, 1000).alias(f"ma{i}"),
         F.percentile_approx("minutes", 0.5, 1000).alias(f"mm{i}"),
     )
-    mad = (
-        rows.join(med, key, "left")
-        .groupBy(*key)
-        .agg(
-            F.percentile_approx(F.abs(F.col("amount") - F.col(f"ma{i}")), 0.5, 1000).alias(f"da{i}"),
-            F.percentile_approx(F.abs(F.col("minutes") - F.col(f"mm{i}")), 0.5, 1000).alias(f"dm{i}"),
-        )
-    )
+    mad = med.select(*key)
+    for value, centre, spread in (("amount", f"ma{i}", f"da{i}"), ("minutes", f"mm{i}", f"dm{i}")):
+        # Counted per value first, so a busy group sends its different values and not its trips.
+        counted = rows.groupBy(*key, value).agg(F.count(F.lit(1)).alias("n")).join(med.select(*key, centre), key)
+        distance = F.abs(F.col(value) - F.col(centre)).cast("double")
+        mad = mad.join(counted.groupBy(*key).agg(F.percentile(distance, 0.5, F.col("n")).alias(spread)), key, "left")
     return med.join(mad, key, "left")
 
 
@@ -232,7 +234,7 @@ def fare_anomaly_scores(rows: DataFrame, *, min_group_trips: int = 5) -> DataFra
         return c
 
     def robust_z(value: str, centre: Column, spread: Column) -> Column:
-        scale = F.greatest(spread * F.lit(1.4826), F.lit(1e-9))
+        scale = F.greatest(spread * F.lit(1.4826), F.lit(LEAST_SPREAD))
         return F.abs(F.col(value) - centre) / scale
 
     scored = out.select(

@@ -117,3 +117,9 @@ def test_sampled_index_standard_errors_cover_full_means(spark):
         assert 300 <= r.sampled_trips <= 500
         assert abs(r.average_duration - r.fd) <= 4 * r.duration_stderr
         assert abs(r.average_amount - r.fa) <= 4 * r.amount_stderr
+
+
+def test_equal_trips_give_no_huge_scores(spark):
+    rows = [(i, "monday", 8, 1, 2, 10 if i else 11, 5.0) for i in range(20)]
+    df = spark.createDataFrame(rows, "trip_id long, weekday string, hour int, pickup_id int, dropoff_id int, minutes int, amount double")
+    assert fare_anomaly_scores(df).agg({"score": "max"}).first()[0] == 1.0
