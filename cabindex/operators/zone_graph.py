@@ -70,9 +70,11 @@ def flow_rank(
 
     ``rank(v) = (1 - d) / N + d * (sum over u with out-weight W(u) > 0 of
     rank(u) * w(u, v) / W(u) + sum over dangling u of rank(u) / N)``,
-    solved by power iteration from the uniform vector.
+    solved by power iteration from the uniform vector. Raises RuntimeError if the
+    ranks have not settled after ``max_rounds``.
     """
     spark = edges.sparkSession
+    edges = _cut_lineage(edges)
     nodes = _cut_lineage(_nodes(edges))
     n = nodes.count()
     if n == 0:
@@ -98,6 +100,8 @@ def flow_rank(
         )
         if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {moved} after {max_rounds} rounds")
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select(F.col("node").cast("int").alias("zone_id"), (F.col("rank") / total).alias("rank"))
 
