@@ -65,6 +65,14 @@ def two_digit_hour(hour: str | Column) -> Column:
     return F.lpad(_col(hour).cast("string"), 2, "0")
 
 
+def in_utc(ts: str | Column, time_zone: str) -> Column:
+    """The UTC time of a wall-clock time in ``time_zone``.
+
+    A time that a clock change skips or repeats has the offset in force before the change.
+    """
+    return F.convert_timezone(F.lit(time_zone), F.lit("UTC"), _col(ts))
+
+
 def trip_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
     """Wall-clock trip length in whole minutes, truncated toward zero.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabindex.functions.trip_columns import hour_of_day, trip_minutes, weekday_name
+from cabindex.functions.trip_columns import hour_of_day, in_utc, trip_minutes, weekday_name
 
 KEY = ["weekday", "hour", "pickup_id", "dropoff_id"]
 INDEX_COLUMNS = KEY + ["average_duration", "average_amount"]
@@ -49,20 +49,22 @@ def complete_trips(trips: DataFrame) -> DataFrame:
     return trips.where(cond)
 
 
-def trip_features(trips: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+def trip_features(trips: DataFrame, *, keep: list[str] | None = None, time_zone: str | None = None) -> DataFrame:
     """Index key and both measures for every trip: weekday, hour, zones, minutes, amount.
 
     ``keep`` names extra input columns to carry along (for example
-    ``source_file`` and ``line_no``).
+    ``source_file`` and ``line_no``). With ``time_zone``, minutes are elapsed
+    time between wall-clock times of that zone.
     """
     keep = keep or []
+    ends = [in_utc(c, time_zone) if time_zone else F.col(c) for c in ("pickup_ts", "dropoff_ts")]
     return trips.select(
         *keep,
         weekday_name("pickup_ts").alias("weekday"),
         hour_of_day("pickup_ts").alias("hour"),
         F.col("pickup_id").cast("int").alias("pickup_id"),
         F.col("dropoff_id").cast("int").alias("dropoff_id"),
-        trip_minutes("pickup_ts", "dropoff_ts").alias("minutes"),
+        trip_minutes(*ends).alias("minutes"),
         F.col("total_amount"),
     )
 
@@ -101,19 +103,22 @@ def with_means(counted: DataFrame) -> DataFrame:
     )
 
 
-def build_index_with_counts(trips: DataFrame) -> DataFrame:
+def build_index_with_counts(trips: DataFrame, *, time_zone: str | None = None) -> DataFrame:
     """Mergeable index: trips, minute sum and amount sum per key, beside the means.
 
     Two such indexes of separate batches combine by adding counts and sums
     per key; the means follow from the combined values.
     """
-    counted = aggregate_features(trip_features(trips), KEY)
+    counted = aggregate_features(trip_features(trips, time_zone=time_zone), KEY)
     return with_means(counted).select(*COUNTED_INDEX_COLUMNS)
 
 
-def build_index(trips: DataFrame) -> DataFrame:
-    """The route index of typed trips (``pickup_ts, dropoff_ts, pickup_id, dropoff_id, total_amount``)."""
-    return build_index_with_counts(trips).select(*INDEX_COLUMNS)
+def build_index(trips: DataFrame, *, time_zone: str | None = None) -> DataFrame:
+    """The route index of typed trips (``pickup_ts, dropoff_ts, pickup_id, dropoff_id, total_amount``).
+
+    Minutes are wall-clock time, or elapsed time where ``time_zone`` names the trips' zone.
+    """
+    return build_index_with_counts(trips, time_zone=time_zone).select(*INDEX_COLUMNS)
 
 
 def merge_counted(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabindex.functions.sql_functions import register_trip_functions
+from cabindex.operators.joins import bounded_broadcast
 from cabindex.operators.route_index import (
     build_index,
     build_index_with_counts,
@@ -22,16 +23,18 @@ from cabindex.operators.route_index import (
 from cabindex.plans.trip_sql import CLASSIFIED_LINES_SQL, ROUTE_INDEX_SQL, TRIP_FEATURES_SQL, route_index_sql
 from cabindex.session import work_dir
 from cabindex.sources.index_store import read_index, write_index
-from cabindex.sources.tables import read_table, spread_small_input, table_path
+from cabindex.sources.tables import read_table, table_path
 from cabindex.sources.trip_feed import latest_versions
 from cabindex.sources.trip_lines import (
     INGEST_OUTCOMES,
+    MAX_BROADCAST_FILES,
     classify_lines,
-    first_line,
     parse_trips,
     read_ingested_trips,
     read_trip_lines,
     read_trip_text_files,
+    strip_carriage_return,
+    text_file_headers,
     write_ingested,
 )
 
@@ -53,7 +56,7 @@ def build_route_index(
     ``"drop"`` or ``"fail"``. A rerun replaces the previous output, and a
     failing run leaves it as it was. Returns the saved index read back.
     """
-    lines = spread_small_input(read_trip_lines(spark, input_path))
+    lines = read_trip_lines(spark, input_path)
     trips = parse_trips(lines, header=header, on_malformed=on_malformed, allow_extra_fields=allow_extra_fields)
     write_index(build_index(trips), output_path)
     return read_index(spark, output_path)
@@ -70,12 +73,16 @@ def build_route_index_from_text(
 ) -> DataFrame:
     """Build and save the route index from raw comma-separated trip files read as text.
 
-    Without ``header`` the first line of the input is taken as the header,
-    and lines equal to it are header lines wherever they appear; a file
-    without a header loses no trip. Returns the saved index read back.
+    Without ``header`` the first line of each file is its header, and lines of the file equal to it
+    are left out too. A first line that is a trip is no header, so such a file loses no trip.
+    Returns the saved index read back.
     """
     lines = read_trip_text_files(spark, paths)
-    header = header if header is not None else first_line(lines)
+    if header is None:
+        heads = bounded_broadcast(text_file_headers(lines), MAX_BROADCAST_FILES)
+        is_header = strip_carriage_return("value").eqNullSafe(F.col("file_header"))
+        lines = lines.join(heads, "source_file", "left").where(~is_header)
+        header = ""
     trips = parse_trips(lines, header=header, on_malformed=on_malformed, allow_extra_fields=allow_extra_fields)
     write_index(build_index(trips), output_path)
     return read_index(spark, output_path)
@@ -104,7 +111,7 @@ def ingest_trip_lines(
     spark: SparkSession, input_path: str, output_path: str, *, header: str | None = None, allow_extra_fields: bool = False
 ) -> None:
     """Ingest a trip-line table: typed trips and the quarantine of malformed lines, written in one pass."""
-    lines = spread_small_input(read_trip_lines(spark, input_path))
+    lines = read_trip_lines(spark, input_path)
     write_ingested(classify_lines(lines, header=header, allow_extra_fields=allow_extra_fields), output_path)
 
 
@@ -176,21 +183,28 @@ def route_index_build_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         f"""
         SELECT weekday, CAST(hour AS INT) AS hour, pickup_id, dropoff_id,
-               CAST(sum(minutes) AS DOUBLE) / count(*) AS average_duration,
-               CAST(sum(total_amount) AS DOUBLE) / count(*) AS average_amount
+               CAST(sum(minutes) FILTER (WHERE complete) AS DOUBLE) / count_if(complete) AS average_duration,
+               CAST(sum(total_amount) FILTER (WHERE complete) AS DOUBLE) / count_if(complete) AS average_amount
         FROM (
           SELECT weekday_name(pickup_datetime) AS weekday,
                  hour_text(pickup_datetime) AS hour,
                  pickup_id, dropoff_id,
                  CAST(trip_minutes(pickup_datetime, dropoff_datetime) AS BIGINT) AS minutes,
-                 total_amount
+                 total_amount,
+                 pickup_id IS NOT NULL AND dropoff_id IS NOT NULL AND total_amount IS NOT NULL AS complete
           FROM {view}
         ) t
         GROUP BY weekday, hour, pickup_id, dropoff_id
+        HAVING count_if(complete) > 0
         """
     )
 
 
+def route_index_elapsed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route index with elapsed minutes: trips in the night the clocks change count real time."""
+    return build_index(accepted_trip_lines(spark, data_dir), time_zone="America/New_York")
+
+
 def route_index_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route index accepting lines with more than 17 fields (first seventeen positions read)."""
     return build_index(accepted_trip_lines(spark, data_dir, allow_extra_fields=True))

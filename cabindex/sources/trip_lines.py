@@ -306,7 +306,8 @@ def read_trip_text_files(spark: SparkSession, paths: str | list[str]) -> DataFra
     Files are split across tasks like any text input; Spark's reader ends
     lines at ``\n``, ``\r`` or ``\r\n``. Line numbers are not known
     without a sequential pass per file, so ``line_no`` is null and headers
-    are recognised by their text (see ``first_line``).
+    are recognised by their text (see ``text_file_headers``). ``block_start`` and ``row`` tell
+    where a line was read.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -314,15 +315,24 @@ def read_trip_text_files(spark: SparkSession, paths: str | list[str]) -> DataFra
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
-def first_line(lines: DataFrame) -> str | None:
-    """The text of the first line of the input, used as the header of every file.
+def text_file_headers(lines: DataFrame) -> DataFrame:
+    """The header of each text file: its first line, unless that is a trip (``source_file, file_header``).
 
-    One row comes back to the driver. Pass the header text explicitly to
-    skip this step when all files are known to share it.
+    ``lines`` come from ``read_trip_text_files``. Rows of a partition are in file order, and only
+    the part of a file that begins at its first byte holds its first line.
     """
-    row = lines.select(strip_carriage_return("value").alias("v")).first()
-    return None if row is None else row.v
-
+    firsts = (
+        lines.where("block_start = 0")
+        .groupBy("source_file")
+        .agg(F.min_by("value", "row").alias("value"))
+        .withColumn("line_no", F.lit(None).cast("long"))
+    )
+    trips = parse_trips(firsts, header="").select("source_file")
+    return firsts.join(trips, "source_file", "left_anti").select(
+        "source_file", strip_carriage_return("value").alias("file_header")
+    )

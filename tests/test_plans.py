@@ -52,13 +52,3 @@ def test_bounded_broadcast_respects_its_bound(spark):
         assert "BroadcastHashJoin" not in _plan(plain)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    from cabindex.sources.tables import spread_small_input
-
-    target = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(target + 2)
-    assert spread_small_input(one).rdd.getNumPartitions() == target
-    assert spread_small_input(many).rdd.getNumPartitions() == target + 2

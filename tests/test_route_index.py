@@ -171,3 +171,31 @@ def test_preview_is_first_ten_in_key_order(spark, trips):
     got = [tuple(r[c] for c in KEY) for r in preview(index, 10).collect()]
     want = sorted(tuple(r[c] for c in KEY) for r in index.collect())[:10]
     assert got == want
+
+
+def test_elapsed_minutes_in_the_nights_clocks_change(spark):
+    from cabindex.functions.trip_columns import in_utc, trip_minutes
+
+    # Forward in the night to March 9, back in the night to November 2.
+    times = [
+        ("2025-03-09 01:50:00", "2025-03-09 03:10:00", 20),
+        ("2025-03-09 02:50:00", "2025-03-09 03:10:00", -40),
+        ("2025-11-02 00:30:00", "2025-11-02 02:30:00", 180),
+        ("2025-03-10 01:50:00", "2025-03-10 03:10:59", 80),
+    ]
+    df = spark.createDataFrame(times, "a string, b string, minutes int")
+    a, b = (in_utc(F.col(c).cast("timestamp_ntz"), "America/New_York") for c in ("a", "b"))
+    assert [r.m for r in df.select(trip_minutes(a, b).alias("m")).collect()] == [20, -40, 180, 80]
+
+
+def test_sql_build_leaves_out_incomplete_trips(spark, scratch):
+    from cabindex.plans.index_jobs import route_index_build, route_index_build_sql
+
+    # Zones and amounts of digits only that are too large for their types.
+    times = ("2025-03-03 00:00:00", "2025-03-03 00:10:00")
+    texts = [HEADER, trip_line(*times, "41", "24", "10.00"), trip_line(*times, "99999999999", "24", "5.00")]
+    texts.append(trip_line(*times, "41", "24", "9" * 20 + ".00"))
+    lines_df(spark, {"a.csv": texts}).write.parquet(f"{scratch}/trip_file_lines.parquet")
+    want = route_index_build(spark, scratch)
+    got = route_index_build_sql(spark, scratch).select(*want.columns)
+    assert got.collect() == want.collect() and got.count() == 1

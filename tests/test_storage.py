@@ -198,7 +198,7 @@ def test_ingest_keeps_rejects_apart_in_one_table(spark, scratch):
 
 def test_build_from_text_files_matches_line_table(spark, scratch):
     from cabindex.plans.index_jobs import build_route_index_from_text
-    from cabindex.sources.trip_lines import first_line, read_trip_text_files
+    from cabindex.sources.trip_lines import read_trip_text_files, text_file_headers
 
     files = {
         "a.csv": [HEADER, trip_line("2025-03-03 00:21:05", "2025-03-03 00:24:23", "41", "24", "5.80"), "",
@@ -215,8 +215,8 @@ def test_build_from_text_files_matches_line_table(spark, scratch):
         with open(f"{folder}/{name}", "w", newline="") as fh:
             fh.write("\r\n".join(texts) + "\r\n")
     lines = read_trip_text_files(spark, folder)
-    assert first_line(lines) in (HEADER, files["c.csv"][0])
-    index = build_route_index_from_text(spark, folder, f"{scratch}/index", header=HEADER)
+    assert {(r.source_file[-5:], r.file_header) for r in text_file_headers(lines).collect()} == {("a.csv", HEADER), ("b.csv", HEADER)}
+    index = build_route_index_from_text(spark, folder, f"{scratch}/index")
     with_numbers = lines_df(spark, files)
     want = build_index_with_counts(parse_trips(with_numbers, header=HEADER)).select(*INDEX_COLUMNS)
     assert rows_of(index, *INDEX_COLUMNS) == rows_of(want, *INDEX_COLUMNS)
