@@ -321,15 +321,19 @@ def zone_clusters(rows: DataFrame, *, k: int = 6, seed: int = 7) -> DataFrame:
     )
 
 
-def sampled_index(trips: DataFrame, *, fraction: float = 0.1, seed: int = 11) -> DataFrame:
-    """Route index averages estimated from a Bernoulli sample of trips, with standard errors.
+# Sampled trips from which on a key's own spread is used for its standard errors.
+OWN_SPREAD_TRIPS = 10
 
-    Each trip is kept with probability ``fraction``. Per key: sampled trips,
-    the sample means, their standard errors (sample standard deviation over
-    the square root of the sampled trips; null for a single trip) and the
-    estimated number of trips (sampled trips divided by ``fraction``).
+
+def sampled_index(sample: DataFrame, *, fraction: float) -> DataFrame:
+    """Route index averages estimated from a random sample of trips, with standard errors.
+
+    ``sample`` holds each trip with probability ``fraction``. Per key: sampled trips,
+    the sample means, their standard errors (standard deviation over the square root of
+    the sampled trips) and the estimated number of trips. Keys with few sampled trips
+    take the standard deviation of all sampled trips, so each row states an error.
     """
-    feats = trips.select(
+    feats = sample.select(
         weekday_name("pickup_ts").alias("weekday"),
         hour_of_day("pickup_ts").alias("hour"),
         "pickup_id",
@@ -337,21 +341,26 @@ def sampled_index(trips: DataFrame, *, fraction: float = 0.1, seed: int = 11) ->
         trip_minutes("pickup_ts", "dropoff_ts").cast("double").alias("minutes"),
         F.col("total_amount").cast("double").alias("amount"),
     ).dropna()
-    sample = feats.sample(withReplacement=False, fraction=fraction, seed=seed)
-    agg = sample.groupBy(*MODEL_FEATURES).agg(
+    agg = feats.groupBy(*MODEL_FEATURES).agg(
         F.count(F.lit(1)).alias("sampled_trips"),
         F.avg("minutes").alias("average_duration"),
         F.avg("amount").alias("average_amount"),
-        F.stddev_samp("minutes").alias("_sd_m"),
-        F.stddev_samp("amount").alias("_sd_a"),
+        F.stddev_samp("minutes").alias("minutes_spread"),
+        F.stddev_samp("amount").alias("amount_spread"),
     )
     root_n = F.sqrt(F.col("sampled_trips").cast("double"))
+
+    def error(value: str) -> Column:
+        overall = feats.agg(F.coalesce(F.stddev_samp(value), F.lit(0.0))).scalar()
+        own = F.col("sampled_trips") >= OWN_SPREAD_TRIPS
+        return F.when(own, F.col(f"{value}_spread")).otherwise(overall) / root_n
+
     return agg.select(
         *MODEL_FEATURES,
         "sampled_trips",
         (F.col("sampled_trips") / F.lit(fraction)).alias("estimated_trips"),
         "average_duration",
         "average_amount",
-        (F.col("_sd_m") / root_n).alias("duration_stderr"),
-        (F.col("_sd_a") / root_n).alias("amount_stderr"),
+        error("minutes").alias("duration_stderr"),
+        error("amount").alias("amount_stderr"),
     )

@@ -13,9 +13,9 @@ from cabindex.operators.trip_models import (
     sampled_index,
     zone_clusters,
 )
-from cabindex.plans.index_jobs import accepted_trip_lines
 from cabindex.sources.tables import read_table
 from cabindex.sources.trip_feed import latest_versions
+from cabindex.sources.trip_lines import parse_trips, sampled_lines
 
 # Share of trips kept for the sampled index preview.
 PREVIEW_FRACTION = 0.1
@@ -64,5 +64,6 @@ def zone_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_index_sampled_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route index averages estimated from a sample of the accepted raw trips, with standard errors."""
-    return sampled_index(accepted_trip_lines(spark, data_dir), fraction=PREVIEW_FRACTION)
+    """Route index averages estimated from a sample of the raw trip lines, with standard errors."""
+    lines = sampled_lines(read_table(spark, data_dir, "trip_file_lines"), PREVIEW_FRACTION)
+    return sampled_index(parse_trips(lines), fraction=PREVIEW_FRACTION)

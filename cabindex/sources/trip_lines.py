@@ -248,6 +248,15 @@ def parse_trips(
     )
 
 
+def sampled_lines(lines: DataFrame, fraction: float) -> DataFrame:
+    """A part of the lines, chosen by a hash of file and line number, with line 1 of every file.
+
+    Line 1 is the file's header, so parsing the sample gives each trip with probability ``fraction``.
+    """
+    chosen = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(1_000_000)) < round(fraction * 1_000_000)
+    return lines.where(chosen | (F.col("line_no") == 1))
+
+
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of trip file lines (``source_file, line_no, landed_at, value``) with its declared schema."""
     return spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)

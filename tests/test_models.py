@@ -16,6 +16,10 @@ from cabindex.operators.trip_models import (
     sampled_index,
     zone_clusters,
 )
+from cabindex.sources.trip_lines import parse_trips, sampled_lines
+
+from trip_rows import HEADER, lines_df, trip_line
+
 
 DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
@@ -109,7 +113,7 @@ def test_sampled_index_standard_errors_cover_full_means(spark):
         "dropoff_id",
         F.col("a").cast("decimal(12,2)").alias("total_amount"),
     )
-    est = sampled_index(trips, fraction=0.1, seed=5)
+    est = sampled_index(trips.sample(fraction=0.1, seed=5), fraction=0.1)
     full = build_index(trips).withColumnRenamed("average_duration", "fd").withColumnRenamed("average_amount", "fa")
     j = est.join(full, ["weekday", "hour", "pickup_id", "dropoff_id"]).collect()
     assert len(j) == 10
@@ -119,6 +123,21 @@ def test_sampled_index_standard_errors_cover_full_means(spark):
         assert abs(r.average_amount - r.fa) <= 4 * r.amount_stderr
 
 
+def test_every_sampled_row_states_an_error(spark):
+    rnd = random.Random(4)
+    texts = [HEADER]
+    for _ in range(20000):
+        minutes = f"2025-03-03 08:{rnd.randint(10, 40)}:00"
+        texts.append(trip_line("2025-03-03 08:00:00", minutes, str(rnd.randint(1, 30)), str(rnd.randint(1, 30)), "5.00"))
+    lines = lines_df(spark, {"a.csv": texts})
+    full = build_index(parse_trips(lines)).withColumnRenamed("average_duration", "mean")
+    est = sampled_index(parse_trips(sampled_lines(lines, 0.1)), fraction=0.1)
+    found = est.join(full, ["weekday", "hour", "pickup_id", "dropoff_id"]).collect()
+    assert all(r.duration_stderr > 0 for r in found)
+    covered = sum(abs(r.average_duration - r["mean"]) <= 2 * r.duration_stderr for r in found)
+    assert covered >= 0.93 * len(found) > 600
+
+
 def test_equal_trips_give_no_huge_scores(spark):
     rows = [(i, "monday", 8, 1, 2, 10 if i else 11, 5.0) for i in range(20)]
     df = spark.createDataFrame(rows, "trip_id long, weekday string, hour int, pickup_id int, dropoff_id int, minutes int, amount double")
