@@ -1,12 +1,9 @@
-"""The saved route index: Parquet partitioned by weekday.
+"""The saved route index: Parquet partitioned by weekday, in versions.
 
-Writing goes through a staging folder first. Only after the whole index has
-been computed and written there is the target replaced, so a build that
-fails (for example in strict ingest mode) leaves an index written earlier
-intact, and a rerun replaces the previous output instead of adding to it.
-The staging copy costs one extra write of the index, whose size is bounded
-by the key space (at most 7 x 24 x 265 x 265 rows for valid zones), not by
-the number of trips.
+Each write makes a new version folder beside the target and moves it in when it is
+complete; readers take the latest complete version. A build that fails at any step
+leaves the index before it readable, and nothing where there was none. Versions are
+kept until their owner removes them, so a reader never loses the files it reads.
 
 Within each weekday folder rows are clustered by hour and route, so Parquet
 row-group statistics let a lookup by hour or zone skip most of a file; the
@@ -15,16 +12,20 @@ weekday itself is pruned by folder.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabindex.operators.route_index import INDEX_COLUMNS, INDEX_SCHEMA
-from cabindex.session import work_dir
 
 # Files per weekday folder when writing: hours are spread over this many
 # tasks, keeping files large while bounding each task's share of the index.
 HOUR_BUCKETS_PER_WEEKDAY = 4
 
+VERSION = re.compile("v([0-9]{8})-[0-9a-f]{32}")
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,35 +55,37 @@ def write_partitioned_index(df: DataFrame, path: str, columns: list[str], mode:
     )
 
 
-def write_index(index: DataFrame, path: str, *, columns: list[str] | None = None) -> None:
-    """Save an index partitioned by weekday, replacing anything at ``path`` only on success.
-
-    When nothing is saved at ``path`` yet the index is written there
-    directly: Spark's commit protocol publishes files only when the whole
-    job succeeds, and the folder the failed write created is removed, so a
-    failed build leaves no index behind.
-    """
-    spark = index.sparkSession
-    columns = columns or INDEX_COLUMNS
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        try:
-            write_partitioned_index(index, path, columns)
-        except Exception:
-            # The folder did not exist before this write; leave nothing of a failed build.
-            remove_own_folder(spark, path)
-            raise
-        return
-    staging = work_dir(spark, "index-staging")
-    write_partitioned_index(index, staging, columns)
-    staged = spark.read.parquet(staging).select(*columns)
-    write_partitioned_index(staged, path, columns)
-    remove_own_folder(spark, staging)
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the latest complete version at ``path``, or ``path`` itself if it holds none."""
+    fs, root = _hadoop_fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    for name in sorted((n for n in names if VERSION.fullmatch(n)), reverse=True):
+        if fs.exists(_hadoop_fs(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")[1]):
+            return f"{path.rstrip('/')}/{name}"
+    return path
+
+
+def write_index(index: DataFrame, path: str, *, columns: list[str] | None = None) -> str:
+    """Save an index partitioned by weekday as the new version at ``path``; returns the version's folder."""
+    spark, run = index.sparkSession, uuid.uuid4().hex
+    building = f"{path.rstrip('/')}.building-{run}"
+    try:
+        write_partitioned_index(index, building, columns or INDEX_COLUMNS)
+        found = VERSION.fullmatch(current_version(spark, path).rpartition("/")[2])
+        version = f"{path.rstrip('/')}/v{int(found[1]) + 1 if found else 1:08d}-{run}"
+        fs, source = _hadoop_fs(spark, building)
+        fs.mkdirs(_hadoop_fs(spark, path)[1])
+        if not fs.rename(source, _hadoop_fs(spark, version)[1]):
+            raise OSError(f"could not move the finished index to {version}")
+    except Exception:
+        remove_own_folder(spark, building)
+        raise
+    return version
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved index back with its declared schema and column order."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(path).select(*INDEX_COLUMNS)
+    """Read the latest version of a saved index with its declared schema and column order."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(current_version(spark, path)).select(*INDEX_COLUMNS)
 
 
 def read_counted_index(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ from cabindex.operators.route_index import (
     build_index_with_counts,
     with_means,
 )
-from cabindex.sources.index_store import read_index, write_index
+from cabindex.sources.index_store import read_index, remove_own_folder, write_index
 from cabindex.sources.trip_lines import (
     TRIP_COLUMNS,
     TRIP_LINE_SCHEMA,
@@ -39,6 +39,11 @@ from cabindex.sources.trip_lines import (
 )
 from cabindex.streaming.batch_log import MAX_FILE_AGE, compact, read_batches, read_folded, write_batch
 
+# Batches after which the index stream folds its partial counts, so reading them stays as quick.
+COMPACT_EVERY = 20
+# Published versions of its own that a running stream keeps for readers.
+KEPT_VERSIONS = 5
+
 TRIP_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -137,7 +142,7 @@ def start_route_index_stream(
     (``<state>/partials``) and its quarantine (``<state>/quarantine``). Sums
     and counts merge by addition, so the index over all files is one
     aggregate over the partials, whose size is bounded by the key space
-    times the number of batches since the last ``compact_route_index``.
+    times the number of batches since the last compaction, at most ``COMPACT_EVERY``.
     With ``publish`` the index over all batches so far is saved after every
     batch at ``<state>/index``, the weekday-partitioned table lookups read
     (``published_route_index``); a replayed batch publishes the same table.
@@ -145,14 +150,20 @@ def start_route_index_stream(
     partials_dir = f"{state_dir.rstrip('/')}/partials"
     quarantine_dir = f"{state_dir.rstrip('/')}/quarantine"
 
+    published: list[str] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
         counted = build_index_with_counts(accepted_trips(classified)).select(*[f.name for f in PARTIAL_INDEX_SCHEMA])
         write_batch(counted, partials_dir, batch_id)
         write_batch(rejected_lines(classified), quarantine_dir, batch_id)
         classified.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_route_index(spark, state_dir)
         if publish:
-            write_index(current_route_index(spark, state_dir), _published_dir(state_dir))
+            published.append(write_index(current_route_index(spark, state_dir), _published_dir(state_dir)))
+            if len(published) > KEPT_VERSIONS:
+                remove_own_folder(spark, published.pop(0))
 
     stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch)
     return _start(stream, handle, checkpoint_dir, "route_index_stream", available_now)

@@ -55,6 +55,24 @@ def test_save_overwrite_reload(spark, index, scratch):
     assert rows_of(back, *INDEX_COLUMNS) == sorted(INDEX_ROWS)
 
 
+def test_index_stays_readable_when_a_write_fails_at_any_step(spark, index, scratch, monkeypatch):
+    import os
+
+    from cabindex.sources import index_store
+
+    path = f"{scratch}/index"
+    write_index(index, path)
+    for step in ("write_partitioned_index", "current_version"):
+        with monkeypatch.context() as m:
+            m.setattr(index_store, step, lambda *a, **b: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                write_index(index.where("hour = 0"), path)
+        assert rows_of(read_index(spark, path), *INDEX_COLUMNS) == sorted(INDEX_ROWS)
+    os.makedirs(f"{path}/v00000009-{'0' * 32}")  # as an interrupted copy would leave it
+    assert rows_of(read_index(spark, path), *INDEX_COLUMNS) == sorted(INDEX_ROWS)
+    assert os.listdir(scratch) == ["index"]
+
+
 def test_rebuild_replaces_every_weekday_even_in_dynamic_mode(spark, index, scratch):
     path = f"{scratch}/index"
     write_index(index, path)
