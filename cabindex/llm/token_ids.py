@@ -16,7 +16,7 @@ from cabindex.llm.words import Words, hash_words, split_words
 
 # Words, and stems of words, that a worker remembers. When there are more it starts anew.
 REMEMBERED_WORDS = 2_500_000
-REMEMBERED_STEMS = 250_000
+REMEMBERED_STEMS = 100_000
 
 # A word's ids are those of its letters and then those of these marks at its end.
 # An apostrophe may begin a contraction and "<" a special token, so neither counts.
