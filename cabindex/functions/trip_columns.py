@@ -60,6 +60,12 @@ def hour_of_day(ts: str | Column) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The full hour that a wall-clock time is in, untouched by clock changes of any time zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def two_digit_hour(hour: str | Column) -> Column:
     """Hour as the two-digit text the text index layouts use (``'00'`` .. ``'23'``)."""
     return F.lpad(_col(hour).cast("string"), 2, "0")
@@ -76,7 +82,8 @@ def in_utc(ts: str | Column, time_zone: str) -> Column:
 def trip_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
     """Wall-clock trip length in whole minutes, truncated toward zero.
 
-    -90 s gives -1, 59 s gives 0 and 3 min 18 s gives 3. On ``TIMESTAMP_NTZ``
-    values the difference ignores time zones and daylight saving.
+    -90 s gives -1, 59 s gives 0 and 3 min 18 s gives 3. The times are subtracted
+    as they are: ``timestamp_diff`` would first take them as times in the session's
+    zone and be an hour off across a clock change.
     """
-    return F.timestamp_diff("MINUTE", _col(pickup), _col(dropoff)).cast("int")
+    return (_col(dropoff) - _col(pickup)).cast("interval minute").cast("int")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cabindex.functions.trip_columns import WEEKDAY_NAMES, weekday_number
 from cabindex.operators.lookup import filter_index, lookup, lookup_many, lookup_many_sql, lookup_sql
-from cabindex.plans.index_jobs import saved_index
-from cabindex.plans.trip_sql import ROUTE_INDEX_SQL
+from cabindex.operators.request_answers import answers_as_of, estimates
+from cabindex.operators.route_index import COUNTED_INDEX_COLUMNS
+from cabindex.plans.index_jobs import accepted_trip_lines, route_index_with_counts, saved_index
+from cabindex.plans.trip_sql import ROUTE_INDEX_SQL, TRIP_FEATURES_SQL
 from cabindex.session import work_dir
 from cabindex.sources.hits_csv import read_hits, write_hits
+from cabindex.sources.index_store import read_counted_index, write_index
 from cabindex.sources.requests import (
     REQUEST_OUTCOMES,
     request_weekday_names,
@@ -209,3 +212,50 @@ SELECT weekday, lpad(CAST(hour AS VARCHAR), 2, '0') AS hour_text, pickup_id, dro
        average_duration, average_amount, 1 AS tag
 FROM ({ROUTE_LOOKUP_BATCH_SQL}) b
 """
+
+
+def request_answers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request answered from the trip files that had landed when it was asked."""
+    requests = valid_request_keys(_requests(spark, data_dir), keep=["requested_at"])
+    trips = accepted_trip_lines(spark, data_dir, keep=["landed_at"])
+    return answers_as_of(trips, read_table(spark, data_dir, "trip_file_lines"), requests)
+
+
+REQUEST_ANSWERS_AS_OF_SQL = f"""
+SELECT r.request_id, r.weekday, r.hour, r.pickup_id, r.dropoff_id, count(t.minutes) AS trips,
+       CAST(sum(t.minutes) AS DOUBLE) / count(t.minutes) AS average_duration,
+       CAST(sum(t.total_amount) AS DOUBLE) / count(t.minutes) AS average_amount
+FROM ({VALID_REQUEST_KEYS_SQL}) r JOIN route_requests q USING (request_id)
+LEFT JOIN ({TRIP_FEATURES_SQL}) t
+  ON t.weekday = r.weekday AND t.hour = r.hour AND t.pickup_id = r.pickup_id AND t.dropoff_id = r.dropoff_id
+     AND t.landed_at <= q.requested_at
+GROUP BY ALL
+"""
+
+
+def request_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every valid request: from its hour, else its route, else its boroughs."""
+    out = work_dir(spark, "counted-route-index")
+    saved = write_index(route_index_with_counts(spark, data_dir), out, columns=COUNTED_INDEX_COLUMNS)
+    requests = valid_request_keys(_requests(spark, data_dir))
+    return estimates(read_counted_index(spark, saved), read_table(spark, data_dir, "zones"), requests)
+
+
+REQUEST_ESTIMATES_SQL = f"""
+WITH t AS MATERIALIZED ({TRIP_FEATURES_SQL}), r AS ({VALID_REQUEST_KEYS_SQL}),
+h AS (SELECT weekday, hour, pickup_id, dropoff_id, count(*) AS n, sum(minutes) AS m, sum(total_amount) AS a
+      FROM t GROUP BY ALL),
+o AS (SELECT pickup_id, dropoff_id, count(*) AS n, sum(minutes) AS m, sum(total_amount) AS a FROM t GROUP BY ALL),
+b AS (SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS n, sum(minutes) AS m,
+             sum(total_amount) AS a
+      FROM t JOIN zones p ON p.zone_id = t.pickup_id JOIN zones d ON d.zone_id = t.dropoff_id GROUP BY ALL)
+SELECT r.request_id,
+       CASE WHEN h.n > 0 THEN 'hour' WHEN o.n > 0 THEN 'route' WHEN b.n > 0 THEN 'borough' ELSE 'none' END AS level,
+       coalesce(h.n, o.n, b.n, 0) AS trips,
+       CAST(coalesce(h.m, o.m, b.m) AS DOUBLE) / coalesce(h.n, o.n, b.n) AS average_duration,
+       CAST(coalesce(h.a, o.a, b.a) AS DOUBLE) / coalesce(h.n, o.n, b.n) AS average_amount
+FROM r LEFT JOIN h USING (weekday, hour, pickup_id, dropoff_id)
+LEFT JOIN o ON o.pickup_id = r.pickup_id AND o.dropoff_id = r.dropoff_id
+LEFT JOIN zones p ON p.zone_id = r.pickup_id LEFT JOIN zones d ON d.zone_id = r.dropoff_id
+LEFT JOIN b ON b.pickup_borough = p.borough AND b.dropoff_borough = d.borough
+"""

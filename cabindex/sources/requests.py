@@ -10,6 +10,8 @@ projection, so it scales with the request table and never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def _outside(col: str, lo: int, hi: int):
     return F.col(col).isNull() | ~F.col(col).between(lo, hi)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Parse and range-check typed requests.
+def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse and range-check typed requests; ``keep`` names further columns to carry along.
 
     Input columns: ``request_id, weekday_text, hour_text, pickup_text,
     dropoff_text``. Output: ``request_id, weekday_no, hour, pickup_id,
@@ -43,6 +45,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         parse_strict_int("hour_text").alias("hour"),
         parse_strict_int("pickup_text").alias("pickup_id"),
         parse_strict_int("dropoff_text").alias("dropoff_id"),
+        *keep,
     )
     reason = (
         F.when(_outside("weekday_no", *WEEKDAY_RANGE), F.lit("bad_weekday"))
@@ -53,15 +56,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
-def valid_request_keys(requests: DataFrame) -> DataFrame:
-    """Valid requests with their index key: ``request_id, weekday, hour, pickup_id, dropoff_id``."""
-    checked = validate_requests(requests).where(F.col("reject_reason").isNull())
+def valid_request_keys(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid requests with their index key: ``request_id, weekday, hour, pickup_id, dropoff_id``, then ``keep``."""
+    checked = validate_requests(requests, keep).where(F.col("reject_reason").isNull())
     return checked.select(
         "request_id",
         weekday_from_number("weekday_no").alias("weekday"),
         "hour",
         "pickup_id",
         "dropoff_id",
+        *keep,
     )
 
 

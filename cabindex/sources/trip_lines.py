@@ -21,6 +21,8 @@ third of all lines never lands in one task and the lines are not moved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,9 +165,9 @@ def fail_on_malformed(classified: DataFrame) -> DataFrame:
     return classified.withColumn("reason", F.when(bad, F.raise_error(message).cast("string")).otherwise(F.col("reason")))
 
 
-def accepted_trips(classified: DataFrame) -> DataFrame:
+def accepted_trips(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed trips of classified lines, one row per accepted line (repeats kept)."""
-    return classified.where(F.col("reason").isNull()).select(*TRIP_COLUMNS)
+    return classified.where(F.col("reason").isNull()).select(*TRIP_COLUMNS, *keep)
 
 
 def rejected_lines(classified: DataFrame, *, include_blank_and_header: bool = False) -> DataFrame:
@@ -206,9 +208,11 @@ def parse_trips(
     header: str | None = None,
     on_malformed: str = "drop",
     allow_extra_fields: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Typed trips from raw trip lines (``source_file, line_no, pickup_ts, dropoff_ts, pickup_id,
-    dropoff_id, total_amount``), one per accepted line, repeats kept.
+    dropoff_id, total_amount``), one per accepted line, repeats kept. ``keep`` names further
+    columns of ``lines`` to carry along.
 
     ``on_malformed`` is ``"drop"`` (default: malformed lines are left out) or
     ``"fail"`` (the first malformed line stops the job). Blank and header
@@ -225,7 +229,7 @@ def parse_trips(
         classified = fail_on_malformed(
             classify_lines(lines, header=header, allow_extra_fields=allow_extra_fields)
         )
-        return accepted_trips(classified)
+        return accepted_trips(classified, keep)
     df, is_header = _with_headers(lines, header)
     pattern = TRIP_LINE_PATTERN_EXTRA if allow_extra_fields else TRIP_LINE_PATTERN
     head3 = F.split(F.col("line"), ",", 4)
@@ -245,6 +249,7 @@ def parse_trips(
         F.get(fields, PICKUP_ZONE_FIELD).try_cast("int").alias("pickup_id"),
         F.get(fields, DROPOFF_ZONE_FIELD).try_cast("int").alias("dropoff_id"),
         F.get(fields, AMOUNT_FIELD).try_cast(AMOUNT_TYPE).alias("total_amount"),
+        *keep,
     )
 
 

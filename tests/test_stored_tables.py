@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from cabindex.plans import analytics_jobs, audit_jobs, index_jobs, lookup_jobs, merge_jobs, text_jobs
+from cabindex.plans import analytics_jobs, audit_jobs, demand_jobs, index_jobs, lookup_jobs, merge_jobs, text_jobs
 from cabindex.plans.trip_sql import ROUTE_INDEX_SQL
 
 TABLES = ["trip_file_lines", "taxi_trips", "route_requests", "index_lines", "zones"]
@@ -64,6 +64,9 @@ CASES = [
     (analytics_jobs.zone_reachability_hops, analytics_jobs.ZONE_REACHABILITY_HOPS_SQL),
     (analytics_jobs.route_direction_asymmetry_job, analytics_jobs.ROUTE_DIRECTION_ASYMMETRY_SQL),
     (merge_jobs.route_index_incremental_merge, merge_jobs.ROUTE_INDEX_INCREMENTAL_MERGE_SQL),
+    (lookup_jobs.request_answers_as_of, lookup_jobs.REQUEST_ANSWERS_AS_OF_SQL),
+    (lookup_jobs.request_estimates, lookup_jobs.REQUEST_ESTIMATES_SQL),
+    (demand_jobs.trips_in_progress, demand_jobs.TRIPS_IN_PROGRESS_SQL),
 ]
 
 
@@ -121,6 +124,8 @@ ODD_CASES = [
     (lookup_jobs.request_validation, lookup_jobs.REQUEST_VALIDATION_SQL),
     (lookup_jobs.route_lookup_batch_with_misses, lookup_jobs.ROUTE_LOOKUP_BATCH_WITH_MISSES_SQL),
     (text_jobs.index_text_import, text_jobs.INDEX_TEXT_IMPORT_SQL),
+    (lookup_jobs.request_estimates, lookup_jobs.REQUEST_ESTIMATES_SQL),
+    (demand_jobs.trips_in_progress, demand_jobs.TRIPS_IN_PROGRESS_SQL),
 ]
 
 
