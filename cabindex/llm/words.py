@@ -172,5 +172,8 @@ class RunHashes:
 
 
 def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word, cheaper than XXH64; equal words have equal hashes."""
-    return RunHashes(words.buffer)(words.start, words.end - words.start)
+    """A 64-bit hash of each word, cheaper than XXH64; equal words have equal hashes.
+
+    Bytes count from 1, so that zero bytes are told apart too; UTF-8 has no byte 255.
+    """
+    return RunHashes(words.buffer + np.uint8(1))(words.start, words.end - words.start)

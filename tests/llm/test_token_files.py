@@ -24,6 +24,7 @@ TEXTS = [
     "a<|endoftext|>b <|endoftext|>. c <|x|>",
     "é é ́x — “hi”... x—,",
     "$$$***a$$$ 123abc 4,5 中文。字 ﬁne \x00 \x1c \xa0",
+    "b c b\x00 \x00b c\x00 b\x00\x00 ./ .\x00",
 ]
 
 
