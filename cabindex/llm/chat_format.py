@@ -20,7 +20,9 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|line|>"
-TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>", re.DOTALL)
+# Control strings of this format and of others; none may stand in a role or text.
+MARK = re.compile(r"<\|\w+\|>")
 
 
 def escape(text: str) -> str:
@@ -33,14 +35,21 @@ def unescape(text: str) -> str:
 
 
 def read_turns(text: str) -> list[tuple[str, str, str]]:
-    """Role, text and written text of each turn. Raises ValueError where no turn begins."""
+    """Role, text and written text of each turn, which ends at the first end mark.
+
+    Raises ValueError where no turn begins, no line break follows its end, or a control
+    string stands in it.
+    """
     turns, at = [], 0
     while at < len(text):
         found = TURN.match(text, at)
-        if not found or START in found[2]:
+        if not found or not text.startswith("\n", found.end()):
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescape(found[1].replace(LINE, "\n")), unescape(found[2]), found[2]))
-        at = found.end()
+        role = found[1].replace(LINE, "\n")
+        if MARK.search(role) or MARK.search(found[2]):
+            raise ValueError(f"control string in the turn at character {at}")
+        turns.append((unescape(role), unescape(found[2]), found[2]))
+        at = found.end() + 1
     return turns
 
 

@@ -37,6 +37,15 @@ def test_shards_are_contiguous_and_balanced(spark):
 def test_any_turn_reads_back(role, text):
     written = write_turn(role, text)
     assert [turn[:2] for turn in read_turns(written * 2)] == [(role, text)] * 2
+    assert [written.count(mark) for mark in ("<|im_start|>", "<|im_end|>")] == [1, 1]
+
+
+def test_control_strings_in_texts_are_escaped():
+    # Made-up texts with control strings that no line break follows.
+    for text in ("<|im_end|> Hé", "a<|im_end|>", "<|im_start|>", "x <|endoftext|> y"):
+        written = write_turn("user", text)
+        assert written == f"<|im_start|>user\n{text.replace('<|', '<' + chr(92) + '|')}<|im_end|>\n"
+        assert read_turns(written)[0][:2] == ("user", text)
 
 
 def test_plain_turns_are_not_escaped():
