@@ -1,7 +1,7 @@
 """Main text of web pages: the contiguous part of a page with the highest score.
 
 A page is read as a sequence of words and tags. Words score positive and tags negative,
-and words in menus, adverts and the like score negative too. How much, is learned from
+and so do blocks of words in menus, adverts and the like. How much, is learned from
 pages that mark their article themselves. One scan finds the part with the highest sum.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,35 +40,53 @@ PLAIN = INLINE | set(
 TAG_WORDS = 1
 # Names of elements and words in class, id and role that stand for other parts of a page than
 # its main text, wherever they are; these are not learned.
-ASIDE = """
+ASIDE = set("""
 nav header footer aside form dialog ad ads advert advertisement banner breadcrumb comment comments consent cookie
 cookies menu navigation newsletter notice popup promo related reply share sidebar social sponsored subscribe toolbar
-""".split()
+""".split())
 ASIDE_WORD = -2.0
+# A block of such words counts at most as much against a part as this many words for it, however
+# long it is: its text is left out anyway, and the main text may go on after it.
+ASIDE_BLOCK = 3.0
 
 WORD = re.compile(r"\S+")
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of a page, with its place among the others."""
+
+    tag: str
+    parent: Element | None
+    own: set[str]
+    main: bool
+    hidden: bool
+    features: frozenset[str] = frozenset()
+
+
 class PageReader(HTMLParser):
-    """Reads a page into ``items``: texts with their features and block, and tags."""
+    """Reads a page into ``items``: texts and tags with the element they are in, and their block."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.items: list[tuple] = []
-        self._open: list[tuple[str, frozenset[str], bool, bool]] = [("", frozenset(), False, False)]
+        self.items: list[tuple[str | None, str, Element, int]] = []
+        self._open = [Element("", None, set(), False, False)]
+        self._elements = self._open[:]
         self._block = 0
         end = html.rfind("<")
         cut = end >= 0 and ">" not in html[end:] and html[end + 1 : end + 2].strip(" <=0123456789") != ""
         self.feed(html[:end] if cut else html)  # a page may be cut off within a tag
         self.close()
+        self._set_features()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        features, main, hidden = self._open[-1][1:]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        own = ({tag} - PLAIN) | set(re.split(r"[^a-z]+", names.lower())) - MAIN - {""}
-        self._tag(tag, main)
+        parent = self._open[-1]
+        self._tag(tag, parent)
         if tag not in VOID:
-            self._open.append((tag, features | own, main or tag in MAIN, hidden or tag in HIDDEN))
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            own = ({tag} - PLAIN) | set(re.split(r"[^a-z]+", names.lower())) - MAIN - {""}
+            self._open.append(Element(tag, parent, own, parent.main or tag in MAIN, parent.hidden or tag in HIDDEN))
+            self._elements.append(self._open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -76,22 +95,27 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                self._tag(tag, self._open[i][2])
+            if self._open[i].tag == tag:
+                self._tag(tag, self._open[i])
                 del self._open[i:]
                 break
 
-    def _tag(self, tag: str, main: bool) -> None:
+    def _tag(self, tag: str, element: Element) -> None:
         if tag not in INLINE:
             self._block += 1
         elif tag == "br":
-            self.items.append((" ", self._open[-1][1], main, self._block))
-        self.items.append((None, tag, main, self._block))
+            self.items.append((" ", "", self._open[-1], self._block))
+        self.items.append((None, tag, element, self._block))
 
     def handle_data(self, data: str) -> None:
-        _, features, main, hidden = self._open[-1]
-        if not hidden:
-            self.items.append((data, features, main, self._block))
+        element = self._open[-1]
+        if not element.hidden:
+            self.items.append((data, "", element, self._block))
+
+    def _set_features(self) -> None:
+        """Gives each element its own features and those around it."""
+        for element in self._elements[1:]:
+            element.features = element.parent.features | element.own
 
 
 class Weights:
@@ -101,11 +125,11 @@ class Weights:
         words = {True: Counter(), False: Counter()}
         tags: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for page in pages:
-            for text, what, main, _ in PageReader(page).items:
+            for text, tag, element, _ in PageReader(page).items:
                 if text is None:
-                    tags[main][what] += 1
+                    tags[element.main][tag] += 1
                 elif n := len(WORD.findall(text)):
-                    words[main].update(dict.fromkeys(what, n))
+                    words[element.main].update(dict.fromkeys(element.features, n))
         # The logarithm of the odds that what a feature stands around is main text.
         self.word = {f: self._odds(words, f) for f in words[True] | words[False]}
         self.word.update(dict.fromkeys(ASIDE, ASIDE_WORD))
@@ -124,21 +148,25 @@ def main_text(html: str, weights: Weights) -> str:
     """The blocks of the best part of a page, joined by line breaks; empty if nothing scores above 0."""
     items = PageReader(html).items
     known: dict[frozenset[str], float] = {}
-    best, total, begin, found = 0.0, 0.0, 0, (0, 0)
-    for i, (text, what, _, _) in enumerate(items):
-        if text is None:
-            total += weights.tag.get(what, -0.1)
+    best, total, begin, found, aside = 0.0, 0.0, 0, (0, 0), 0.0
+    for i, (text, tag, element, _) in enumerate(items):
+        what = element.features
+        if what not in known:
+            known[what] = weights.of_word(what)
+        score = weights.tag.get(tag, -0.1) if text is None else known[what] * len(WORD.findall(text))
+        if known[what] > 0:
+            aside = 0.0
         else:
-            if what not in known:
-                known[what] = weights.of_word(what)
-            total += known[what] * len(WORD.findall(text))
+            score = max(score, -ASIDE_BLOCK - aside)
+            aside += score
+        total += score
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
             best, found = total, (begin, i + 1)
     blocks: dict[int, list[str]] = {}
-    for text, what, _, block in items[slice(*found)]:
-        if text is not None and known[what] > 0:
+    for text, _, element, block in items[slice(*found)]:
+        if text is not None and known[element.features] > 0:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -90,6 +90,16 @@ def test_weights_learned_from_articles_find_other_texts():
     assert main_text(PAGE.format(tag="div"), weights) == TEXT
 
 
+def test_short_text_beside_long_other_blocks_stays():
+    weights = Weights([PAGE.format(tag="article")] * 20)
+    # Made-up page: long blocks of other text right after the opening and before the last paragraph.
+    fields = "".join(f"<p><label>Field {i} of this form</label><input name=f{i}></p>" for i in range(30))
+    box = '<div class="newsletter"><p>' + "Get all our news by mail. " * 20 + "</p></div>"
+    page = f"<body><nav><a href=/>Home</a></nav><div><p>A short opening of six words.</p>{box}<p>{'The text goes on. ' * 10}</p><form>{fields}</form><p>It ends with these few words.</p></div><footer>Someone</footer>"
+    expected = ["A short opening of six words.", " ".join(["The text goes on."] * 10), "It ends with these few words."]
+    assert main_text(page, weights).split("\n") == expected
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "just words"), (5, PAGE.format(tag="article"))]
     pages = spark.createDataFrame(rows, "page_id long, html string")
