@@ -39,7 +39,7 @@ PLAIN = INLINE | set(
 # A tag counts at most as much against a part as this many words for it.
 TAG_WORDS = 1
 # Names of elements and words in class, id and role that stand for other parts of a page than
-# its main text, wherever they are; these are not learned.
+# its main text; these are not learned. They say nothing on elements that hold the main text.
 ASIDE = set("""
 nav header footer aside form dialog ad ads advert advertisement banner breadcrumb comment comments consent cookie
 cookies menu navigation newsletter notice popup promo related reply share sidebar social sponsored subscribe toolbar
@@ -48,19 +48,24 @@ ASIDE_WORD = -2.0
 # A block of such words counts at most as much against a part as this many words for it, however
 # long it is: its text is left out anyway, and the main text may go on after it.
 ASIDE_BLOCK = 3.0
+# Elements that are such a part as a whole, even if they hold most of a page.
+ALWAYS_ASIDE = {"nav", "header", "footer", "aside", "dialog"}
 
 WORD = re.compile(r"\S+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element of a page, with its place among the others."""
+    """An element of a page, with its place among the others and the words in it."""
 
     tag: str
     parent: Element | None
     own: set[str]
     main: bool
     hidden: bool
+    # Words in the element, and those of them that are in no element within it that is named as another part.
+    words: int = 0
+    plain_words: int = 0
     features: frozenset[str] = frozenset()
 
 
@@ -111,11 +116,48 @@ class PageReader(HTMLParser):
         element = self._open[-1]
         if not element.hidden:
             self.items.append((data, "", element, self._block))
+            n = len(WORD.findall(data))
+            element.words += n
+            element.plain_words += n
 
     def _set_features(self) -> None:
-        """Gives each element its own features and those around it."""
+        """Gives each element its own features and those around it, without names that only seem to set it aside."""
+        for element in reversed(self._elements[1:]):
+            element.parent.words += element.words
+            if element.own.isdisjoint(ASIDE):
+                element.parent.plain_words += element.plain_words
+        main_elements = self._holders()
+        page = self._elements[0]
+        # For elements that are no other part themselves: words outside them that are in no other part.
+        outside = {page: 0}
         for element in self._elements[1:]:
-            element.features = element.parent.features | element.own
+            around, named = element.parent, not element.own.isdisjoint(ASIDE)
+            if around in outside:
+                rest = outside[around] + around.plain_words - (0 if named else element.plain_words)
+                if named and element.tag not in ALWAYS_ASIDE:
+                    most = 2 * element.words > page.words and element.plain_words > 9 * rest
+                    if most or element.tag in ("html", "body") or main_elements.get(element, 0) > rest:
+                        element.own -= ASIDE
+                        named = False
+                if not named:
+                    outside[element] = rest
+            element.features = around.features | element.own if element.own else around.features
+
+    def _holders(self) -> dict[Element, float]:
+        """The main and article elements and all around them, with the words that speak for them.
+
+        Comments and teasers may be articles too. So of several articles only the longest
+        counts, and only by its words.
+        """
+        holders: dict[Element, float] = {}
+        for tag in MAIN:
+            same = [e for e in self._elements if e.tag == tag]
+            element = max(same, key=lambda e: e.words, default=None)
+            n = math.inf if len(same) == 1 else element.words if element else 0
+            while element:
+                holders[element] = max(n, holders.get(element, 0))
+                element = element.parent
+        return holders
 
 
 class Weights:

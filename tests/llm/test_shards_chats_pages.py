@@ -100,6 +100,19 @@ def test_short_text_beside_long_other_blocks_stays():
     assert main_text(page, weights).split("\n") == expected
 
 
+def test_names_on_elements_around_the_text_do_not_hide_it():
+    weights = Weights([PAGE.format(tag="article")] * 20)
+    # Made-up pages whose outer elements are named after parts that they hold or could have.
+    for tag in ("article", "div"):
+        page = PAGE.format(tag=tag)
+        assert main_text(page.replace("<body>", '<body class="has-sidebar">'), weights) == TEXT
+        assert main_text(page.replace("<body>", '<body><div id="page" class="with-sidebar">') + "</div>", weights) == TEXT
+        assert main_text(page.replace(f"<{tag}><h1>", f'<{tag} class="post comments-open"><h1>'), weights) == TEXT
+    comment = '<article class="comment"><p>I liked this text very much indeed, thank you.</p></article>'
+    page = PAGE.format(tag="div").replace('<div id="comments">', '<div id="comments">' + comment * 9)
+    assert main_text(page, weights) == TEXT
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "just words"), (5, PAGE.format(tag="article"))]
     pages = spark.createDataFrame(rows, "page_id long, html string")
