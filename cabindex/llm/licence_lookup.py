@@ -1,8 +1,8 @@
-"""Licence texts and notices, found by joining digests of whole canonical texts.
+"""Licence texts and notices, found by joining digests of whole canonical texts and names.
 
-A text and each of its lines are brought to a canonical form: lower case, one spelling,
-no punctuation, no copyright lines. A text that is a known licence, however it was
-laid out, then has that licence's digest, and so does a line that is a known notice.
+A text is brought to a canonical form: lower case, one spelling, no punctuation, no
+copyright lines. A text that is a known licence, however it was laid out, then has that
+licence's digest. A notice or SPDX line is found by the digest of the licence name in it.
 """
 
 from __future__ import annotations
@@ -12,14 +12,18 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One-line notices that put a text under a licence.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+# Licences that notices name, beside those with a text in the folder ``licences``, by SPDX identifier.
+NAMED = """
+AGPL-3.0-only Artistic-2.0 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0
+CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MIT-0 OFL-1.1 PostgreSQL Unicode-3.0 WTFPL
+""".split()
+# Other names of licences than their identifiers and what NAME_FORMS makes of them.
+OTHER_NAMES = {
+    "BSD-2-Clause": ["2-clause BSD", "simplified BSD", "BSD 2-clause simplified", "FreeBSD"],
+    "BSD-3-Clause": ["3-clause BSD", "new BSD", "modified BSD", "revised BSD", "BSD 3-clause new or revised"],
+    "BSL-1.0": ["Boost Software 1.0", "Boost 1.0"],
+    "CC0-1.0": ["CC0"],
+    "MIT": ["Expat", "MIT (Expat)", "MIT (MIT)"],
 }
 
 # Spellings that mean the same; the second is the canonical one. Words stand between single spaces.
@@ -37,45 +41,116 @@ SPELLINGS = [
 ]
 
 
+COPYRIGHT = "^(c |portions )?copyright (c |© |[0-9]|year )|^all rights reserved$"
+
+# What a notice says before the name of the licence.
+GRANT = (
+    "^(?:.* )?spdx license identifier (.+)$|^(?:[^ ]+ ){0,12}?(?:licensed|released|distributed|redistributed|available|"
+    "published|provided) under (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the |an? )?(.+)$"
+)
+# Notices that usually take several lines.
+LONG_NOTICE = (
+    "(?:under|subject to) the terms of (?:the )?(gnu (?:lesser |library |affero )?general public license (?:v(?:ersion)? ?[0-9 ]+)?(?:only )?"
+    "as published by the free software foundation(?: inc)?(?: either)?(?: version [0-9](?: [0-9])?)?(?: of the license)?"
+    "(?: only)?(?: or at your option any later version)?|mozilla public license v(?:ersion)? [0-9] [0-9](?= if a copy))"
+)
+# Steps that bring the names of a licence to one form, close to its SPDX identifier.
+NAME_FORMS = [
+    (" (?:see|you may|you can|which|a copy|for details|for more|if a copy) .*$", " "),
+    (" as published by the free software foundation(?: inc)?| either| of the license| at your option| the(?: license)?(?= $)", ""),
+    (" or (?:any )?(?:later|newer|higher)(?: versions?)?(?= )| any later version(?= )|(?<=[0-9])\\+", " or later"),
+    (" (?:gnu )?(?:lesser|library) general public license| gnu lgpl", " lgpl"),
+    (" (?:gnu )?affero general public license| gnu agpl", " agpl"),
+    (" (?:gnu )?general public license| gnu gpl", " gpl"),
+    (" mozilla public license", " mpl"),
+    (" eclipse public license", " epl"),
+    (" creative commons zero| creative commons cc0", " cc0"),
+    (" creative commons(?: attribution)?(?: cc)?(?: by)?(?= )", " cc by"),
+    (" non ?commercial", " nc"),
+    (" share ?alike", " sa"),
+    (" no ?deriv(?:ative)?s?(?: works)?", " nd"),
+    (" (?:license|software license|version|v|international|unported|universal|the|public domain dedication)(?= )", ""),
+    ("(?<=[ a-z])v(?=[0-9])", " "),
+    ("(?<= [0-9]) 0(?= )", ""),
+    (" only(?= )", ""),
+    (" +", " "),
+]
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without empty lines and copyright lines."""
-    plain = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\\n]+", " ")
+    plain = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\n©+]+", " ")
     plain = F.regexp_replace(plain, " *\n *", " \n ")
     plain = F.concat(F.lit(" "), plain, F.lit(" "))
     for spelling, canonical in SPELLINGS:
         plain = F.replace(plain, F.lit(spelling), F.lit(canonical))
     lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
-    return F.filter(
-        lines, lambda x: (x != "") & ~x.rlike("^(c |portions )?copyright (c |[0-9]|year )|^all rights reserved$")
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike(COPYRIGHT))
+
+
+def text_digest(lines: Column) -> Column:
+    """SHA-256 of a whole text from its canonical lines."""
+    return F.sha2(F.array_join(lines, " "), 256)
+
+
+def name_digest(name: Column) -> Column:
+    """SHA-256 of the one form of a licence's name; no whole text has the same."""
+    name = F.concat(F.lit(" "), name, F.lit(" "))
+    for form, canonical in NAME_FORMS:
+        name = F.regexp_replace(name, form, canonical)
+    return F.sha2(F.concat(F.lit("name:"), F.trim(name)), 256)
+
+
+def named_licences(lines: Column) -> Column:
+    """The licence names in the notices of a text, from its canonical lines."""
+    # Every notice has one of these words, and few other lines do.
+    likely = F.filter(lines, lambda x: x.contains("license") | x.contains(" under "))
+    short = F.transform(likely, lambda x: F.concat(F.regexp_extract(x, GRANT, 1), F.regexp_extract(x, GRANT, 2)))
+    long = F.regexp_extract_all(F.array_join(lines, " "), F.lit(LONG_NOTICE), F.lit(1))
+    parts = F.transform(
+        F.concat(short, long), lambda x: F.split(x, " or (?!later|at your|any|newer|higher|revised)| and | with ")
     )
+    return F.array_distinct(F.filter(F.flatten(parts), lambda x: x != ""))
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """``digest, licence_id`` of the known licences and notices: some twenty rows."""
+    """``digest, licence_id`` of the known licences and their names: some hundred rows."""
     texts = [
         (entry.name.removesuffix(".txt"), entry.read_text("utf-8"))
         for entry in resources.files("cabindex.llm").joinpath("licences").iterdir()
         if entry.name.endswith(".txt")
     ]
-    texts += [(licence, notice) for licence, notices in NOTICES.items() for notice in notices]
-    known = spark.createDataFrame(texts, "licence_id string, text string")
-    return known.select(F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest"), "licence_id")
+    ids = {licence for licence, _ in texts} | set(NAMED)
+    names = [(licence, licence) for licence in ids]
+    names += [(i.replace("-only", "-or-later"), i.replace("-only", "-or-later")) for i in ids if i.endswith("-only")]
+    names += [(licence, name) for licence, others in OTHER_NAMES.items() for name in others]
+    # Many copies end with the terms, or leave out how to apply them.
+    last = "END OF TERMS AND CONDITIONS"
+    for licence, text in texts[:]:
+        if last in text:
+            terms = text[: text.rindex(last)]
+            texts += [(licence, terms), (licence, terms + last)]
+    rows = [(licence, text, False) for licence, text in texts] + [(licence, name, True) for licence, name in names]
+    known = spark.createDataFrame(rows, "licence_id string, text string, is_name boolean")
+    lines = canonical_lines(F.col("text"))
+    digest = F.when(F.col("is_name"), name_digest(F.array_join(lines, " "))).otherwise(text_digest(lines))
+    return known.select(digest.alias("digest"), "licence_id").distinct()
 
 
 def licences(documents: DataFrame) -> DataFrame:
-    """The licence that each text is, and those that its lines put it under.
+    """The licence that each text is, and those that its notices put it under.
 
     Returns for every row of ``documents`` (``doc_id, text``): ``doc_id, digest`` (SHA-256
-    of the canonical text), ``licence_id`` (null if the whole text is no known licence) and
-    ``notice_ids``, the sorted licences that a whole line of the text names. Null and empty
-    texts have the digest of an empty text and no licence.
+    of the canonical text), ``licence_id`` (null if the whole text is no known licence or
+    notice) and ``notice_ids``, the sorted licences that notices in the text name. Null and
+    empty texts have the digest of an empty text and no licence.
     """
     known = F.broadcast(known_digests(documents.sparkSession))
     rows = documents.select(
         "doc_id", F.xxhash64("text").alias("text_key"), canonical_lines(F.coalesce("text", F.lit(""))).alias("lines")
     )
-    digests = rows.select("doc_id", "text_key", F.explode("lines").alias("line")).select(
-        "doc_id", "text_key", F.sha2("line", 256).alias("digest")
+    digests = rows.select("doc_id", "text_key", F.explode(named_licences(F.col("lines"))).alias("name")).select(
+        "doc_id", "text_key", name_digest(F.col("name")).alias("digest")
     )
     noted = (
         digests.join(known, "digest")
@@ -86,10 +161,17 @@ def licences(documents: DataFrame) -> DataFrame:
         "doc_id",
         "text_key",
         F.coalesce("doc_id", F.lit(0)).alias("id_or_0"),
-        F.sha2(F.array_join("lines", " "), 256).alias("digest"),
+        text_digest(F.col("lines")).alias("digest"),
+        (F.size("lines") == 1).alias("one_line"),
     )
+    only_notice = F.when(F.col("one_line") & (F.size("notice_ids") == 1), F.col("notice_ids")[0])
     return (
         whole.join(known, "digest", "left")
         .join(noted, ["id_or_0", "text_key"], "left")
-        .select("doc_id", "digest", "licence_id", F.coalesce("notice_ids", F.array().cast("array<string>")).alias("notice_ids"))
+        .select(
+            "doc_id",
+            "digest",
+            F.coalesce("licence_id", only_notice).alias("licence_id"),
+            F.coalesce("notice_ids", F.array().cast("array<string>")).alias("notice_ids"),
+        )
     )

@@ -6,11 +6,50 @@ from importlib import resources
 
 from odd_rows import SCHEMA, odd_documents
 
-from cabindex.llm.licence_lookup import licences
+from cabindex.llm.licence_lookup import known_digests, licences
+
+
+def text_of(licence: str) -> str:
+    return resources.files("cabindex.llm").joinpath(f"licences/{licence}.txt").read_text("utf-8")
+
+
+def found_in(spark, texts: list[str]) -> list:
+    rows = licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    return sorted(rows, key=lambda r: r.doc_id)
+
+
+def test_common_licences_are_known(spark):
+    ids = ["Apache-2.0", "BSD-2-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    assert [r.licence_id for r in found_in(spark, [text_of(i) for i in ids])] == ids
+    known = known_digests(spark)
+    assert known.count() == known.select("digest").distinct().count()
+
+
+def test_usual_notices_are_found(spark):
+    gpl = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version."""
+    notices = {
+        '/* Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file */': ["Apache-2.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "Licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Released under GPL version 2": ["GPL-2.0-only"],
+        gpl.format("", "3"): ["GPL-3.0-or-later"],
+        gpl.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not": ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "The press is licensed under an old law.": [],
+    }
+    rows = found_in(spark, ["Some prose.\n" + text for text in notices])
+    assert [r.notice_ids for r in rows] == list(notices.values())
 
 
 def test_layout_and_spelling_do_not_matter(spark):
-    mit = resources.files("cabindex.llm").joinpath("licences/MIT.txt").read_text("utf-8")
+    mit = text_of("MIT")
     changed = mit.upper().replace("SUBLICENSE", "SUB-LICENCE").replace("<YEAR> <COPYRIGHT HOLDERS>", "2021 Someone")
     texts = [
         mit,
