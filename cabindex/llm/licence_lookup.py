@@ -41,7 +41,30 @@ SPELLINGS = [
 ]
 
 
-COPYRIGHT = "^(c |portions )?copyright (c |© |[0-9]|year )|^all rights reserved$"
+# Numbers and letters of list items, such as "1.", "(b)" and "iv)", but not the end of "version 2." or a "(c) 2020".
+ITEM = (
+    "(?<![^\\s])\\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?=\\s)(?!\\s+[<\\[]?(?:[0-9]|year|yyyy))"
+    "(?<!(?:version|v|licen[sc]e|gpl|apache|mpl)\\s{1,9}[0-9]{1,2}[.)])"
+)
+# Lines that name a copyright holder. Licences themselves have lines that begin with "copyright" and one of these words.
+COPYRIGHT = (
+    "^(?:c |© |portions |parts )*(?:copyright|copyrights|©) (?!(?:also|and|are|disclaimer|doctrines|holders?|if|in|interest|"
+    "laws?|license|like|line|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statement|the (?:software|"
+    "library)|those|treaty)(?: |$))|^c [0-9]{4} |^spdx filecopyrighttext |^all rights reserved$"
+)
+# Titles that a licence text may begin with or lack.
+TITLE = (
+    "^(?:(?:the )?(?:software )?license(?: agreement)? (?=the |mit |bsd |isc |zlib |permission |redistribution ))?(?:"
+    "(?:the )?(?:mit|expat|x11|isc|zlib|zlib libpng|bsd zero clause|zero clause bsd|0bsd|"
+    "(?:(?:new|modified|revised|simplified) )?bsd(?: [23] clause)?(?: new or revised| new| revised| modified| simplified)?|"
+    "[23] clause bsd) license(?: mit| expat| isc| iscl| 0bsd| bsd [23] clause)? |"
+    "apache license (?:version 2 0 )?(?:january 2004 )?(?:https www apache org licenses )?|"
+    "gnu (?:lesser |library )?general public license (?:version [0-9 ]+(?:[a-z]+ [0-9]{4} )?)?|"
+    "mozilla public license (?:version [0-9] [0-9] )?|boost software license version 1 0 (?:august 17th 2003 )?|"
+    "creative commons legal code |cc0 1 0 universal )*"
+)
+# The holder's name within the conditions of BSD licences.
+HOLDER = "(neither the name) .{1,150}? (?:nor|or) the names? of (?:its|any|other|the|their) contributors"
 
 # What a notice says before the name of the licence.
 GRANT = (
@@ -78,8 +101,9 @@ NAME_FORMS = [
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without empty lines and copyright lines."""
-    plain = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\n©+]+", " ")
+    """The lines of a text in canonical form, without list numbers, empty lines and copyright lines."""
+    plain = F.regexp_replace(F.lower(text), ITEM, " ")
+    plain = F.regexp_replace(plain, "[^\\p{L}\\p{N}\n©+]+", " ")
     plain = F.regexp_replace(plain, " *\n *", " \n ")
     plain = F.concat(F.lit(" "), plain, F.lit(" "))
     for spelling, canonical in SPELLINGS:
@@ -89,8 +113,9 @@ def canonical_lines(text: Column) -> Column:
 
 
 def text_digest(lines: Column) -> Column:
-    """SHA-256 of a whole text from its canonical lines."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    """SHA-256 of a whole text from its canonical lines, without its title and the holder's name."""
+    text = F.regexp_replace(F.array_join(lines, " "), TITLE, "")
+    return F.sha2(F.regexp_replace(text, HOLDER, "$1"), 256)
 
 
 def name_digest(name: Column) -> Column:

@@ -62,6 +62,23 @@ def test_layout_and_spelling_do_not_matter(spark):
     assert [found[i].notice_ids for i in range(10, 14)] == [[], [], [], ["MIT"]]
 
 
+def test_titles_list_marks_and_holders_do_not_matter(spark):
+    mit, bsd = text_of("MIT"), text_of("BSD-3-Clause")
+    conditions = bsd.split("\n", 1)[1]
+    bullets = conditions.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    # Made-up holders.
+    texts = {
+        "BSD 3-Clause License\n\n" + bsd: "BSD-3-Clause",
+        "Copyright Jane Doe 2020\nAll rights reserved.\n" + bullets: "BSD-3-Clause",
+        "(c) 2020 Jane Doe\n" + conditions.replace("1. ", "(a) ").replace("2. ", "(b) ").replace("3. ", "(c) "): "BSD-3-Clause",
+        mit.replace("MIT License", "The MIT License (MIT)"): "MIT",
+        mit.replace("MIT License", "").replace("Copyright (c) <year> <copyright holders>", "Copyright Jane Doe 2020"): "MIT",
+        mit.replace("Copyright (c) <year> <copyright holders>", "Copyright © The Doe Authors"): "MIT",
+        "BSD 3-Clause License\n\n" + mit + bsd: None,
+    }
+    assert [r.licence_id for r in found_in(spark, list(texts))] == list(texts.values())
+
+
 def test_every_row_has_a_result(spark):
     documents = odd_documents(spark)
     found = licences(documents)
