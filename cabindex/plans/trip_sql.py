@@ -29,8 +29,10 @@ WITH l AS (
     WHEN line_no = 1 OR line = header THEN 'header'
     WHEN len(f) <> 17 THEN 'field_count'
     WHEN p_ts IS NULL OR d_ts IS NULL THEN 'bad_timestamp'
-    WHEN NOT (regexp_full_match(f[8], '[0-9]+') AND regexp_full_match(f[9], '[0-9]+')) THEN 'bad_zone'
-    WHEN NOT regexp_full_match(f[17], '-?[0-9]+(\.[0-9]{1,2})?') THEN 'bad_amount'
+    WHEN NOT (regexp_full_match(f[8], '[0-9]+') AND regexp_full_match(f[9], '[0-9]+'))
+      OR TRY_CAST(f[8] AS INTEGER) IS NULL OR TRY_CAST(f[9] AS INTEGER) IS NULL THEN 'bad_zone'
+    WHEN NOT regexp_full_match(f[17], '-?[0-9]+(\.[0-9]{1,2})?')
+      OR TRY_CAST(f[17] AS DECIMAL(12, 2)) IS NULL THEN 'bad_amount'
   END AS reason
   FROM p
 )

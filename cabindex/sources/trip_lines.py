@@ -9,8 +9,9 @@ applies, in this order:
 ``header``         line 1 of its file, or equal to that line
 ``field_count``    not exactly 17 fields (fewer than 17 when extra fields are allowed)
 ``bad_timestamp``  field 1 or 2 is not a real ``yyyy-M-d H:m:s`` wall-clock time
-``bad_zone``       field 7 or 8 is not solely ASCII digits
-``bad_amount``     field 16 is not ``-?digits`` with an optional one- or two-digit fraction
+``bad_zone``       field 7 or 8 is not solely ASCII digits, or above 2147483647
+``bad_amount``     field 16 is not ``-?digits`` with an optional one- or two-digit fraction, or beyond
+                   9999999999.99 either way
 
 Lines with no reason are trips. The work is one narrow projection per line
 plus a join with the per-file header lines. That side has one row per file;
@@ -40,8 +41,19 @@ MALFORMED_REASONS = ["field_count", "bad_timestamp", "bad_zone", "bad_amount"]
 TRIP_FIELD_COUNT = 17
 PICKUP_FIELD, DROPOFF_FIELD, PICKUP_ZONE_FIELD, DROPOFF_ZONE_FIELD, AMOUNT_FIELD = 1, 2, 7, 8, 16
 
-ZONE_PATTERN = r"^[0-9]+\z"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+
+
+def _digits_up_to(most: int) -> str:
+    """A pattern for whole numbers from 0 to ``most``, with any number of leading zeros."""
+    digits = str(most)
+    lower = [f"{digits[:i]}[0-{int(d) - 1}][0-9]{{{len(digits) - i - 1}}}" for i, d in enumerate(digits) if d != "0"]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lower)}|{digits})"
+
+
+# Numbers that fit their types: INT and DECIMAL(12,2).
+_ZONE = _digits_up_to(2**31 - 1)
+ZONE_PATTERN = rf"^{_ZONE}\z"
+AMOUNT_PATTERN = r"^-?0*[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
 
@@ -54,7 +66,7 @@ _TS = WALL_TIMESTAMP_PATTERN[1:-2]
 _ANY = "[^,]*"
 _AMOUNT = AMOUNT_PATTERN[1:-2]
 TRIP_LINE_PATTERN = (
-    rf"^{_ANY},{_TS},{_TS},{_ANY},{_ANY},{_ANY},{_ANY},[0-9]+,[0-9]+"
+    rf"^{_ANY},{_TS},{_TS},{_ANY},{_ANY},{_ANY},{_ANY},{_ZONE},{_ZONE}"
     + f",{_ANY}" * 7
     + rf",{_AMOUNT}\z"
 )

@@ -172,3 +172,22 @@ def test_features_ignore_session_time_zone(spark, golden):
 def test_wall_timestamp_rule(spark, text, ok):
     value = spark.range(1).select(parse_wall_timestamp(F.lit(text)).alias("t")).first().t
     assert (value is not None) == ok
+
+
+def test_numbers_beyond_their_types_are_rejected(spark):
+    ends = ("2025-03-07 08:15:00", "2025-03-07 08:20:00")
+    cases = [
+        (HEADER, "header"),
+        (trip_line(*ends, "2147483647", "0002147483647", "-9999999999.99"), None),
+        (trip_line(*ends, "2147483648", "1", "8.00"), "bad_zone"),
+        (trip_line(*ends, "1", "10000000000", "8.00"), "bad_zone"),
+        (trip_line(*ends, "1", "1", "0010000000000"), "bad_amount"),
+        (trip_line(*ends, "1", "1", "009999999999"), None),
+        (trip_line(*ends, "1", "1", "-10000000000.00"), "bad_amount"),
+    ]
+    lines = lines_df(spark, {"a.csv": [text for text, _ in cases]})
+    got = [r.reason for r in classify_lines(lines).orderBy("line_no").collect()]
+    assert got == [reason for _, reason in cases]
+    trips = parse_trips(lines).collect()
+    assert sorted((r.line_no, r.pickup_id, r.dropoff_id) for r in trips) == [(2, 2**31 - 1, 2**31 - 1), (6, 1, 1)]
+    assert all(r.total_amount is not None for r in trips)
