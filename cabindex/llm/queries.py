@@ -15,12 +15,14 @@ from cabindex.llm import (
     benchmark_overlap,
     byte_shards,
     curve_packing,
+    exact_duplicates,
     licence_lookup,
     page_text,
     repeated_passages,
     repetition,
     simhash_groups,
     token_files,
+    whitening,
 )
 from cabindex.session import work_dir
 
@@ -127,3 +129,13 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = repeated_passages.without_repeated_passages(documents)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\x09-\\x0D]+", " "))
     return rows.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in the 32 directions in which they vary most."""
+    return whitening.whitened(table(spark, data_dir, "embeddings"), 32)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it stays."""
+    return exact_duplicates.exact_duplicates(table(spark, data_dir, "documents"))
