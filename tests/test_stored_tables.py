@@ -9,7 +9,16 @@ import os
 
 import pytest
 
-from cabindex.plans import analytics_jobs, audit_jobs, demand_jobs, index_jobs, lookup_jobs, merge_jobs, text_jobs
+from cabindex.plans import (
+    analytics_jobs,
+    audit_jobs,
+    demand_jobs,
+    history_jobs,
+    index_jobs,
+    lookup_jobs,
+    merge_jobs,
+    text_jobs,
+)
 from cabindex.plans.trip_sql import ROUTE_INDEX_SQL
 
 TABLES = ["trip_file_lines", "taxi_trips", "route_requests", "index_lines", "zones"]
@@ -67,6 +76,11 @@ CASES = [
     (lookup_jobs.request_answers_as_of, lookup_jobs.REQUEST_ANSWERS_AS_OF_SQL),
     (lookup_jobs.request_estimates, lookup_jobs.REQUEST_ESTIMATES_SQL),
     (demand_jobs.trips_in_progress, demand_jobs.TRIPS_IN_PROGRESS_SQL),
+    (demand_jobs.fewest_cabs, demand_jobs.FEWEST_CABS_SQL),
+    (demand_jobs.shared_ride_potential, demand_jobs.SHARED_RIDE_POTENTIAL_SQL),
+    (history_jobs.trip_totals_as_known, history_jobs.TRIP_TOTALS_AS_KNOWN_SQL),
+    (history_jobs.trip_originals_job, history_jobs.TRIP_ORIGINALS_SQL),
+    (history_jobs.index_accuracy_by_day, history_jobs.INDEX_ACCURACY_BY_DAY_SQL),
 ]
 
 
@@ -126,6 +140,11 @@ ODD_CASES = [
     (text_jobs.index_text_import, text_jobs.INDEX_TEXT_IMPORT_SQL),
     (lookup_jobs.request_estimates, lookup_jobs.REQUEST_ESTIMATES_SQL),
     (demand_jobs.trips_in_progress, demand_jobs.TRIPS_IN_PROGRESS_SQL),
+    (demand_jobs.fewest_cabs, demand_jobs.FEWEST_CABS_SQL),
+    (demand_jobs.shared_ride_potential, demand_jobs.SHARED_RIDE_POTENTIAL_SQL),
+    (history_jobs.trip_totals_as_known, history_jobs.TRIP_TOTALS_AS_KNOWN_SQL),
+    (history_jobs.trip_originals_job, history_jobs.TRIP_ORIGINALS_SQL),
+    (history_jobs.index_accuracy_by_day, history_jobs.INDEX_ACCURACY_BY_DAY_SQL),
 ]
 
 
