@@ -12,6 +12,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabindex.llm.staging import staged
+
 # Licences that notices name, beside those with a text in the folder ``licences``, by SPDX identifier.
 NAMED = """
 AGPL-3.0-only Artistic-2.0 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0
@@ -46,9 +48,11 @@ ITEM = (
     "(?<![^\\s])\\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?=\\s)(?!\\s+[<\\[]?(?:[0-9]|year|yyyy))"
     "(?<!(?:version|v|licen[sc]e|gpl|apache|mpl)\\s{1,9}[0-9]{1,2}[.)])"
 )
+# Repeated groups have a limit here and below: Java matches them by recursion, and a text that repeats one without
+# end would overflow the stack.
 # Lines that name a copyright holder. Licences themselves have lines that begin with "copyright" and one of these words.
 COPYRIGHT = (
-    "^(?:c |© |portions |parts )*(?:copyright|copyrights|©) (?!(?:also|and|are|disclaimer|doctrines|holders?|if|in|interest|"
+    "^(?:c |© |portions |parts ){0,4}(?:copyright|copyrights|©) (?!(?:also|and|are|disclaimer|doctrines|holders?|if|in|interest|"
     "laws?|license|like|line|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statement|the (?:software|"
     "library)|those|treaty)(?: |$))|^c [0-9]{4} |^spdx filecopyrighttext |^all rights reserved$"
 )
@@ -61,7 +65,7 @@ TITLE = (
     "apache license (?:version 2 0 )?(?:january 2004 )?(?:https www apache org licenses )?|"
     "gnu (?:lesser |library )?general public license (?:version [0-9 ]+(?:[a-z]+ [0-9]{4} )?)?|"
     "mozilla public license (?:version [0-9] [0-9] )?|boost software license version 1 0 (?:august 17th 2003 )?|"
-    "creative commons legal code |cc0 1 0 universal )*"
+    "creative commons legal code |cc0 1 0 universal ){0,6}"
 )
 # The holder's name within the conditions of BSD licences.
 HOLDER = "(neither the name) .{1,150}? (?:nor|or) the names? of (?:its|any|other|the|their) contributors"
@@ -171,28 +175,29 @@ def licences(documents: DataFrame) -> DataFrame:
     empty texts have the digest of an empty text and no licence.
     """
     known = F.broadcast(known_digests(documents.sparkSession))
-    rows = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), canonical_lines(F.coalesce("text", F.lit(""))).alias("lines")
-    )
-    digests = rows.select("doc_id", "text_key", F.explode(named_licences(F.col("lines"))).alias("name")).select(
-        "doc_id", "text_key", name_digest(F.col("name")).alias("digest")
+    lines = F.col("lines")
+    # Written once, so that each text is brought to its canonical form only once.
+    rows = staged(
+        documents.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines")).select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            text_digest(lines).alias("digest"),
+            (F.size(lines) == 1).alias("one_line"),
+            F.transform(named_licences(lines), name_digest).alias("names"),
+        ),
+        "licence-digests",
     )
     noted = (
-        digests.join(known, "digest")
-        .groupBy(F.coalesce("doc_id", F.lit(0)).alias("id_or_0"), "text_key")
+        rows.select("row", F.explode("names").alias("digest"))
+        .join(known, "digest")
+        .groupBy("row")
         .agg(F.array_sort(F.collect_set("licence_id")).alias("notice_ids"))
     )
-    whole = rows.select(
-        "doc_id",
-        "text_key",
-        F.coalesce("doc_id", F.lit(0)).alias("id_or_0"),
-        text_digest(F.col("lines")).alias("digest"),
-        (F.size("lines") == 1).alias("one_line"),
-    )
     only_notice = F.when(F.col("one_line") & (F.size("notice_ids") == 1), F.col("notice_ids")[0])
     return (
-        whole.join(known, "digest", "left")
-        .join(noted, ["id_or_0", "text_key"], "left")
+        rows.drop("names")
+        .join(known, "digest", "left")
+        .join(noted, "row", "left")
         .select(
             "doc_id",
             "digest",

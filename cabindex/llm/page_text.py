@@ -36,13 +36,33 @@ PLAIN = INLINE | set(
     "article main html body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption center details summary".split()
 )
+# Elements that end without an end tag where one of the same kind begins, unless the list or table
+# that they are in ended or another one began: which of them end, and what bounds the search.
+CELLS, GROUPS = ({"td", "th"}, {"tr", "table"}), ({"thead", "tbody", "tfoot"}, {"table"})
+ITEMS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(CELLS[0], CELLS),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(GROUPS[0], GROUPS),
+}
+# A paragraph also ends where one of these begins.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr main menu nav ol p pre section table ul".split()
+)
+PARAGRAPH = ({"p"}, {"button", "caption", "object", "table", "td", "th"})
+# Outside of articles, a part with this many links is a menu if this share of its words is in them.
+MENU_LINKS = 4
+MENU_SHARE = 0.8
 # A tag counts at most as much against a part as this many words for it.
 TAG_WORDS = 1
 # Names of elements and words in class, id and role that stand for other parts of a page than
 # its main text; these are not learned. They say nothing on elements that hold the main text.
 ASIDE = set("""
-nav header footer aside form dialog ad ads advert advertisement banner breadcrumb comment comments consent cookie
-cookies menu navigation newsletter notice popup promo related reply share sidebar social sponsored subscribe toolbar
+nav header footer aside form dialog ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent
+cookie cookies disclaimer menu navigation newsletter notice pager pagination popup promo related reply share sidebar
+social sponsored subscribe toolbar widget
 """.split())
 ASIDE_WORD = -2.0
 # A block of such words counts at most as much against a part as this many words for it, however
@@ -66,6 +86,8 @@ class Element:
     # Words in the element, and those of them that are in no element within it that is named as another part.
     words: int = 0
     plain_words: int = 0
+    links: int = 0
+    link_words: int = 0
     features: frozenset[str] = frozenset()
 
 
@@ -77,14 +99,19 @@ class PageReader(HTMLParser):
         self.items: list[tuple[str | None, str, Element, int]] = []
         self._open = [Element("", None, set(), False, False)]
         self._elements = self._open[:]
+        self._open_tags: Counter = Counter()
         self._block = 0
         end = html.rfind("<")
-        cut = end >= 0 and ">" not in html[end:] and html[end + 1 : end + 2].strip(" <=0123456789") != ""
+        cut = end >= 0 and ">" not in html[end:] and re.match("[a-zA-Z/!?]", html[end + 1 : end + 2])
         self.feed(html[:end] if cut else html)  # a page may be cut off within a tag
         self.close()
         self._set_features()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ITEMS:
+            self._end_first(*ITEMS[tag])
+        elif tag in ENDS_PARAGRAPH:
+            self._end_first(*PARAGRAPH)
         parent = self._open[-1]
         self._tag(tag, parent)
         if tag not in VOID:
@@ -92,6 +119,7 @@ class PageReader(HTMLParser):
             own = ({tag} - PLAIN) | set(re.split(r"[^a-z]+", names.lower())) - MAIN - {""}
             self._open.append(Element(tag, parent, own, parent.main or tag in MAIN, parent.hidden or tag in HIDDEN))
             self._elements.append(self._open[-1])
+            self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,11 +127,20 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        self._end_first({tag}, set())
+
+    def _end_first(self, tags: set[str], bounds: set[str]) -> None:
+        """End the innermost open element with one of these tags, and all in it. Pages are not searched for what isn't open."""
+        if not any(self._open_tags[tag] for tag in tags):
+            return
         for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i].tag == tag:
-                self._tag(tag, self._open[i])
+            if self._open[i].tag in tags:
+                self._tag(self._open[i].tag, self._open[i])
+                self._open_tags.subtract(element.tag for element in self._open[i:])
                 del self._open[i:]
-                break
+                return
+            if self._open[i].tag in bounds:
+                return
 
     def _tag(self, tag: str, element: Element) -> None:
         if tag not in INLINE:
@@ -124,6 +161,10 @@ class PageReader(HTMLParser):
         """Gives each element its own features and those around it, without names that only seem to set it aside."""
         for element in reversed(self._elements[1:]):
             element.parent.words += element.words
+            element.parent.links += element.links + (element.tag == "a")
+            element.parent.link_words += element.words if element.tag == "a" else element.link_words
+            if not element.main and element.links >= MENU_LINKS and element.link_words >= MENU_SHARE * element.words:
+                element.own.add("menu")
             if element.own.isdisjoint(ASIDE):
                 element.parent.plain_words += element.plain_words
         main_elements = self._holders()

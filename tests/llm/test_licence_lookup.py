@@ -79,6 +79,13 @@ def test_titles_list_marks_and_holders_do_not_matter(spark):
     assert [r.licence_id for r in found_in(spark, list(texts))] == list(texts.values())
 
 
+def test_endless_repeats_are_no_trouble(spark):
+    title = "Creative Commons Legal Code "
+    texts = ["c " * 100_000, "© " * 100_000, "portions " * 100_000 + "copyright 2020", title * 20_000, "MIT License " * 20_000]
+    texts += ["licensed under " + "a " * 100_000, "licensed under the mit license or " * 20_000, "1. " * 100_000]
+    assert [r.licence_id for r in found_in(spark, texts)][:4] == [None] * 4
+
+
 def test_every_row_has_a_result(spark):
     documents = odd_documents(spark)
     found = licences(documents)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import zlib
 
 from hypothesis import given, settings
@@ -113,6 +114,49 @@ def test_names_on_elements_around_the_text_do_not_hide_it():
     assert main_text(page, weights) == TEXT
 
 
+def test_left_out_end_tags():
+    weights = Weights([PAGE.format(tag="article")] * 20)
+    long = "The text goes on with some more words. " * 3
+    # Made-up pages whose notices and adverts have no end tag.
+    pages = {
+        f"<article><p class=notice>Short notice.<p>{long}<p>{long}</article>": [long, long],
+        f"<article><p class=notice>Short <i>notice.<div>{long}</div><p>{long}</article>": [long, long],
+        f"<article><p>{long}<ul><li class=ad>Buy now.<li>{long}</ul><p>{long}</article>": [long, long, long],
+        f"<article><table><tr><td class=ad>Buy now.<td>{long}<tr><td>{long}</table>{long}</article>": [long, long, long],
+        f"<article><dl><dt class=ad>Buy now.<dd>{long}</dl>{long}</article>": [long, long],
+        f"<article><ul><li>{long}<ul><li>{long}</ul>{long}<li>{long}</ul></article>": [long] * 4,
+        "if x <- y then we go on": ["if x <- y then we go on"],
+        "one is < two": ["one is < two"],
+    }
+    for page, expected in pages.items():
+        assert main_text(page, weights).split("\n") == [text.strip() for text in expected], page
+
+
+def test_very_many_open_elements_take_seconds():
+    weights = Weights([PAGE.format(tag="article")] * 20)
+    for part in ("<p>one two three</i>", "<div>one two three</i>", "<li>one two three</b>", "<b>one two three</i><hr>"):
+        begin = time.process_time()
+        assert len(main_text(part * 50_000, weights).split()) == 150_000
+        assert time.process_time() - begin < 20
+
+
+def test_layouts_without_an_article_element():
+    weights = Weights([PAGE.format(tag="article")] * 20)
+    text = [f"Paragraph {i} of the text, which goes on for a while and then ends." for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    links = "".join(f'<a href="/{i}">Page number {i}</a> ' for i in range(8))
+    # Made-up layouts: around the text stand links, widgets and small print.
+    layouts = [
+        f"<div id=top>{links}</div><div id=content>{body}</div><div id=bottom>{links}</div>",
+        f"<table><tr><td>{links}<td>{body}<td>{links}</table>",
+        f"<div><div>{links}</div></div><section>{body}</section><div class=widget>What others read these days, and more.</div>",
+        f"{body}<div class=disclaimer>All of this is made up and nothing of it holds.</div><p>{links}</p>",
+        f"<ul>{links.replace('<a', '<li><a')}</ul><div class=post-body>{body}</div><div class='site-footer'>Someone, somewhere</div>",
+    ]
+    for page in layouts:
+        assert main_text(f"<html><body>{page}</body></html>", weights).split("\n") == text, page
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "just words"), (5, PAGE.format(tag="article"))]
     pages = spark.createDataFrame(rows, "page_id long, html string")
