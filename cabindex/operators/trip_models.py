@@ -8,9 +8,9 @@
 The predictor is the index idea made robust for sparse keys: a mean per
 index key, shrunk toward the mean of a coarser key (weekday and route,
 then route, then pickup zone, then all trips) in proportion to how few
-trips the finer key has. Training is one aggregate per level; prediction is
-one left join per level against tables bounded by the key space, which
-adaptive execution broadcasts when their measured size allows.
+trips the finer key has. Training counts alike trips once and derives all levels
+from these counts. Prediction joins one table per level; each is bounded by the
+key space and broadcast after a check of its size, so the trips stay where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabindex.functions.trip_columns import hour_of_day, trip_minutes, weekday_name
+from cabindex.operators.joins import bounded_broadcast
 from cabindex.session import checkpoint_root
 
 # Key columns of the back-off levels, coarsest first (the empty key is all trips).
@@ -36,8 +37,8 @@ PRIOR_TRIPS = 5.0
 # One trip in HOLDOUT_BUCKETS goes to the evaluation set, chosen by a hash of its id.
 HOLDOUT_BUCKETS = 5
 MODEL_FEATURES = ["weekday", "hour", "pickup_id", "dropoff_id"]
-# Rank accuracy of the quantile sketches (rank error 1 / QUANTILE_ACCURACY of a group).
-QUANTILE_ACCURACY = 1000
+# Tables with a row for each key are broadcast up to this many rows, some hundred megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
 # Pseudo-pickups of the all-zone profile blended into each zone's weekly profile.
 PROFILE_PRIOR_PICKUPS = 50.0
 
@@ -84,7 +85,7 @@ class BackoffModel:
 
     With ``statistic="mean"`` each level keeps a count and a sum and the
     estimate is shrunk toward the coarser level. With ``"median"`` each
-    level keeps a count and a median from a bounded quantile sketch, and
+    level keeps a count and the median, and
     the finest level with at least ``min_support`` trips answers; medians
     minimise absolute error and ignore the extreme durations and refunds
     that distort means.
@@ -108,15 +109,17 @@ class BackoffModel:
     ) -> "BackoffModel":
         if statistic not in ("mean", "median"):
             raise ValueError(f"statistic must be 'mean' or 'median', not {statistic!r}")
-        value = (
-            F.sum(target) if statistic == "mean" else F.percentile_approx(target, 0.5, QUANTILE_ACCURACY)
-        ).cast("double")
-        # The levels are the prefixes of one rollup, so a single scan computes them all. The
+        n = F.col("_trips")
+        value = F.sum(F.col(target) * n) if statistic == "mean" else F.percentile(target, 0.5, n)
+        # The levels are the prefixes of one rollup, so a single scan computes them all. A rollup copies
+        # its rows for each level, so alike trips are counted first. The
         # result, bounded by the key space, is read once per level, so it is checkpointed.
         checkpoint_root(rows.sparkSession)
         rolled = (
-            rows.rollup(*ROLLUP_ORDER)
-            .agg(F.count(F.lit(1)).cast("double").alias("_n"), value.alias("_v"), F.grouping_id().alias("_level"))
+            rows.groupBy(*ROLLUP_ORDER, target)
+            .agg(F.count(F.lit(1)).alias("_trips"))
+            .rollup(*ROLLUP_ORDER)
+            .agg(F.sum(n).cast("double").alias("_n"), value.cast("double").alias("_v"), F.grouping_id().alias("_level"))
             .checkpoint(eager=True)
         )
         levels = []
@@ -139,7 +142,7 @@ class BackoffModel:
         for key, agg in self.levels:
             name = _level_name(key)
             if key:
-                out = out.join(agg, key, "left")
+                out = out.join(bounded_broadcast(agg, MAX_BROADCAST_KEYS), key, "left")
                 n = F.coalesce(F.col(f"n_{name}"), F.lit(0.0))
                 v = F.col(f"v_{name}")
                 drop += [f"n_{name}", f"v_{name}"]
@@ -218,7 +221,8 @@ def fare_anomaly_scores(rows: DataFrame, *, min_group_trips: int = 5) -> DataFra
     levels = [["pickup_id", "dropoff_id", "hour"], ["pickup_id", "dropoff_id"]]
     out = rows
     for i, key in enumerate(levels):
-        out = out.join(_group_stats(rows, key, i), key, "left")
+        stats = _group_stats(rows, key, i).checkpoint(eager=True)
+        out = out.join(bounded_broadcast(stats, MAX_BROADCAST_KEYS), key, "left")
     # All trips: one row of statistics, read as scalar subqueries.
     g = len(levels)
     ma_all = rows.agg(F.percentile_approx("amount", 0.5, 1000)).scalar()
