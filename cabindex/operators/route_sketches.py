@@ -3,6 +3,8 @@
 ``route_duration_quantiles``  Greenwald-Khanna quantile sketches per route (``percentile_approx``)
 ``distinct_routes``           HyperLogLog++ distinct counts per weekday (``approx_count_distinct``)
 ``heavy_hitter_routes``       routes above a share of all trips, from frequent-items sketches (``approx_top_k``)
+``weekday_only_routes``       routes that weekends lack, from the difference of two Theta sketches
+``example_trips``             a few trips of each route, each trip being as likely to be chosen
 
 Each sketch is merged across tasks, so the shuffle carries one small
 summary per group and task whatever the number of trips.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabindex.functions.trip_columns import trip_minutes, weekday_name
@@ -76,3 +78,43 @@ def heavy_hitter_routes(trips: DataFrame, *, report_share: float = 0.0015, error
         F.col("item").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("dropoff_id"),
         F.col("count").alias("estimated_trips"),
     )
+
+
+# A Theta sketch keeps up to two to this power of hashes, for a relative error of about 1%.
+THETA_LOG_SIZE = 14
+
+
+def weekday_only_routes(trips: DataFrame) -> DataFrame:
+    """Directed routes served in each hour of the day on weekdays but not at weekends, estimated.
+
+    Returns ``hour, weekday_routes, weekend_routes, weekday_only``. The error of each is about 1% of all
+    routes in that hour. One pass fills a sketch for each hour and part of the week.
+    """
+    trips = complete_trips(trips)
+    route = F.shiftleft(F.col("pickup_id").cast("long"), 32) + F.col("dropoff_id")
+    weekend = F.weekday("pickup_ts") > 4
+
+    def sketch(chosen: Column) -> Column:
+        return F.theta_sketch_agg(F.when(chosen, route), THETA_LOG_SIZE)
+
+    hours = trips.groupBy(F.hour("pickup_ts").alias("hour")).agg(
+        sketch(~weekend).alias("weekdays"), sketch(weekend).alias("weekends")
+    )
+    return hours.select(
+        "hour",
+        F.theta_sketch_estimate("weekdays").alias("weekday_routes"),
+        F.theta_sketch_estimate("weekends").alias("weekend_routes"),
+        F.theta_sketch_estimate(F.theta_difference("weekdays", "weekends")).alias("weekday_only"),
+    )
+
+
+def example_trips(trips: DataFrame, examples: int = 5) -> DataFrame:
+    """Up to ``examples`` trips of each directed route, the same ones in every run.
+
+    The trips with the smallest hashes of their ``trip_id`` are chosen, so none is more likely than
+    another. Every task keeps only its own smallest before the shuffle, however busy a route is.
+    Trips without a zone are left out.
+    """
+    trips = trips.where("pickup_id IS NOT NULL AND dropoff_id IS NOT NULL")
+    route = Window.partitionBy("pickup_id", "dropoff_id").orderBy(F.xxhash64("trip_id"), "trip_id")
+    return trips.withColumn("example", F.row_number().over(route)).where(F.col("example") <= examples)

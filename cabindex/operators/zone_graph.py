@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabindex.functions.trip_columns import trip_minutes
 from cabindex.operators.route_index import complete_trips
 from cabindex.session import checkpoint_root
 
@@ -129,3 +130,46 @@ def hops_from(edges: DataFrame, start: int) -> DataFrame:
         frontier = _cut_lineage(reached.select("node", F.lit(hop).alias("hops")))
         seen = _cut_lineage(seen.unionByName(frontier))
     return seen.select(F.col("node").cast("int").alias("zone_id"), F.col("hops").cast("int").alias("hops"))
+
+
+def fastest_ways(trips: DataFrame, *, least_trips: int = 2, change_minutes: int = 5) -> DataFrame:
+    """The fastest way from each zone to every other one, over any number of legs.
+
+    A leg takes the average minutes of its route's trips, to the second; routes with fewer than
+    ``least_trips`` trips are no legs, and nor are trips that end before they begin. Each change of cab
+    takes ``change_minutes``. Returns ``pickup_id, dropoff_id, minutes, legs, direct_minutes`` (null
+    without a direct leg) for zones with a way between them.
+
+    Each round adds one leg to the ways that the round before it found. There are as many ways as
+    pairs of zones at most, however many trips.
+    """
+    driven = complete_trips(trips).where("dropoff_ts > pickup_ts AND pickup_id != dropoff_id")
+    legs = (
+        driven.groupBy("pickup_id", "dropoff_id")
+        .agg(F.count("*").alias("n"), F.sum(trip_minutes("pickup_ts", "dropoff_ts")).alias("minutes"))
+        .where(F.col("n") >= least_trips)
+    )
+    # Whole seconds add up exactly, so the rounds end once nothing is faster.
+    seconds = F.round(60 * F.col("minutes") / F.col("n")).cast("long")
+    leg = F.struct(seconds.alias("seconds"), F.lit(1).alias("legs"))
+    direct = _cut_lineage(legs.select("pickup_id", "dropoff_id", leg.alias("way")))
+    onward = direct.select(F.col("pickup_id").alias("change"), F.col("dropoff_id").alias("to"), F.col("way").alias("next"))
+    longer_way = F.struct(
+        (F.col("way.seconds") + F.col("next.seconds") + 60 * change_minutes).alias("seconds"),
+        (F.col("way.legs") + 1).alias("legs"),
+    )
+    ways = found = direct
+    while not found.isEmpty():
+        longer = found.join(onward, F.col("dropoff_id") == F.col("change")).where("pickup_id != to")
+        longer = longer.select("pickup_id", F.col("to").alias("dropoff_id"), longer_way.alias("way"))
+        known = ways.select("pickup_id", "dropoff_id", "way", F.col("way").alias("known"))
+        both = known.union(longer.withColumn("known", F.lit(None))).groupBy("pickup_id", "dropoff_id")
+        ways = _cut_lineage(both.agg(F.min("way").alias("way"), F.min("known").alias("known")))
+        found = ways.where("known IS NULL OR way < known").drop("known")
+    return ways.join(direct.withColumnRenamed("way", "direct"), ["pickup_id", "dropoff_id"], "left").select(
+        "pickup_id",
+        "dropoff_id",
+        (F.col("way.seconds") / 60).alias("minutes"),
+        "way.legs",
+        (F.col("direct.seconds") / 60).alias("direct_minutes"),
+    )

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabindex.operators.route_sketches import distinct_routes, heavy_hitter_routes, route_duration_quantiles
+from cabindex.operators.route_sketches import (
+    distinct_routes,
+    example_trips,
+    heavy_hitter_routes,
+    route_duration_quantiles,
+    weekday_only_routes,
+)
 from cabindex.operators.trip_stats import (
     borough_flows,
     route_daily_stats,
@@ -16,10 +22,11 @@ from cabindex.operators.trip_stats import (
     zone_activity,
     zone_hourly_pickups,
 )
-from cabindex.operators.zone_graph import flow_rank, hops_from, route_edges
+from cabindex.operators.zone_graph import fastest_ways, flow_rank, hops_from, route_edges
 from cabindex.plans.index_jobs import accepted_trip_lines, saved_index
 from cabindex.plans.trip_sql import ROUTE_INDEX_SQL, TRIP_FEATURES_SQL
 from cabindex.sources.tables import read_table
+from cabindex.sources.trip_feed import latest_versions
 
 # The pickup zone that holds the largest share of trips; reachability starts there.
 HOT_PICKUP_ZONE = 132
@@ -189,3 +196,18 @@ SELECT least(pickup_id, dropoff_id) AS zone_a, greatest(pickup_id, dropoff_id) A
 FROM r GROUP BY 1, 2
 """
 
+
+
+def zone_fastest_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest way between any two zones, with changes where these are faster than the direct route."""
+    return fastest_ways(_trips(spark, data_dir))
+
+
+def weekday_only_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of routes that are served on weekdays but not at weekends, by hour of the day."""
+    return weekday_only_routes(_trips(spark, data_dir))
+
+
+def route_trip_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five current trips of every directed route, chosen without bias, to check its averages by hand."""
+    return example_trips(latest_versions(read_table(spark, data_dir, "taxi_trips")))

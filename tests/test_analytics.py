@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabindex.operators.route_sketches import distinct_routes, heavy_hitter_routes, route_duration_quantiles
+from cabindex.operators.route_sketches import (
+    distinct_routes,
+    example_trips,
+    heavy_hitter_routes,
+    route_duration_quantiles,
+    weekday_only_routes,
+)
 from cabindex.operators.trip_quality import anomaly_counts, header_check, repeated_lines, unknown_zones
 from cabindex.operators.trip_stats import (
     borough_flows,
@@ -19,7 +26,7 @@ from cabindex.operators.trip_stats import (
     top_routes_per_weekday,
     zone_activity,
 )
-from cabindex.operators.zone_graph import flow_rank, hops_from, route_edges
+from cabindex.operators.zone_graph import fastest_ways, flow_rank, hops_from, route_edges
 from cabindex.sources.trip_feed import latest_versions, null_counts, redelivery_report
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
 from cabindex.sources.trip_lines import classify_lines, parse_trips
@@ -237,3 +244,43 @@ def test_direction_asymmetry(spark, trips, pdf):
         assert (r.trips_ab, r.trips_ba) == (len(ab), len(ba))
         assert r.average_duration_ab == (pytest.approx(ab.minutes.mean()) if len(ab) else None)
         assert r.average_duration_ba == (pytest.approx(ba.minutes.mean()) if len(ba) else None)
+
+
+def test_fastest_ways_equal_shortest_paths(spark):
+    chosen, start = random.Random(8), dt.datetime(2025, 3, 3)
+    minutes = {}
+    for _ in range(60):
+        a, b = chosen.sample(range(12), 2)
+        minutes.setdefault((a, b), []).extend([chosen.randrange(1, 90)] * chosen.choice([1, 2, 3]))
+    rows = [(start, start + dt.timedelta(minutes=m), a, b, 1) for (a, b), own in minutes.items() for m in own]
+    rows += [(start, start - dt.timedelta(minutes=5), 0, 1, 1)] * 3 + [(start, start, 4, 4, 1)] * 3
+    trips = spark.createDataFrame(rows, "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pickup_id int, dropoff_id int, total_amount int")
+    direct = {route: round(60 * sum(own) / len(own)) for route, own in minutes.items() if len(own) > 1}
+    best = dict(direct)
+    for via in range(12):
+        for a in range(12):
+            for b in range(12):
+                if a != b and (a, via) in best and (via, b) in best:
+                    best[a, b] = min(best.get((a, b), 10**9), best[a, via] + best[via, b] + 300)
+    found = fastest_ways(trips).collect()
+    assert {(r.pickup_id, r.dropoff_id): round(60 * r.minutes) for r in found} == best
+    assert all(((r.pickup_id, r.dropoff_id) in direct) == (r.direct_minutes is not None) for r in found)
+    assert any(r.legs > 2 for r in found) and fastest_ways(trips.where("false")).count() == 0
+
+
+def test_weekday_only_routes(spark, trips, pdf):
+    days = pdf.assign(weekend=pdf.pickup_ts.dt.weekday > 4, hour=pdf.pickup_ts.dt.hour)
+    for r in weekday_only_routes(trips).collect():
+        own = days[days.hour == r.hour]
+        week, end = ({*zip(own[own.weekend == w].pickup_id, own[own.weekend == w].dropoff_id)} for w in (False, True))
+        assert abs(r.weekday_only - len(week - end)) <= 0.03 * len(week | end)
+        assert abs(r.weekday_routes - len(week)) <= 0.03 * len(week | end)
+
+
+def test_example_trips_are_spread_evenly(spark):
+    trips = spark.range(40_000).select(F.col("id").alias("trip_id"), (F.col("id") % 400).alias("pickup_id"), F.lit(1).alias("dropoff_id"))
+    found = example_trips(trips.repartition(7)).toPandas()
+    assert len(found) == 2000 and found.groupby("pickup_id").size().eq(5).all()
+    # Each tenth of the ids has about a tenth of the examples.
+    assert all(130 < n < 270 for n in np.bincount(found.trip_id // 4000))
+    assert set(example_trips(trips).toPandas().trip_id) == set(found.trip_id)
