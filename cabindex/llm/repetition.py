@@ -21,10 +21,12 @@ SYMBOLS = b"#*$%&|<>"
 # A text fails if it has fewer words, or a larger share of words in repeated runs of three.
 LEAST_WORDS = 50
 MOST_REPEATED_WORDS = 0.5
-# A run of words counts as copied within its text from this length on. A text fails if such
-# runs cover more than this share of its words, or if the longest has more words than allowed.
+# A run of words counts as copied within its text from this length on. A text fails if such runs
+# cover more than this share of its words and some more, or if the longest has more words than allowed.
+# Those some more let a short text repeat its title, which can be a third of it.
 COPIED_WORDS = 8
-MOST_COPIED = 0.45
+MOST_COPIED = 0.2
+FREE_COPIED_WORDS = 40
 LONGEST_COPY = 100
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_copied_words", "longest_repeat")
@@ -135,7 +137,7 @@ def too_short_or_repetitive(measured: Column) -> Column:
 
 def passes(measured: Column, most_copied: float = MOST_COPIED, longest: int = LONGEST_COPY) -> Column:
     """Whether a text passes the basic rules and the limits on long repeats."""
-    share = measured["n_copied_words"] <= most_copied * measured["n_words"]
+    share = measured["n_copied_words"] <= FREE_COPIED_WORDS + most_copied * measured["n_words"]
     return ~too_short_or_repetitive(measured) & share & (measured["longest_repeat"] <= longest)
 
 

@@ -16,6 +16,8 @@ import xxhash
 
 # Texts are handled in groups of about this many bytes, which bounds a task's memory.
 BATCH_BYTES = 1 << 21
+# Words are hashed in slices of about this many bytes, as hashing takes many times the memory of the text.
+SLICE_BYTES = 1 << 20
 
 SPACE = 0x20
 
@@ -176,4 +178,12 @@ def hash_words(words: Words) -> np.ndarray:
 
     Bytes count from 1, so that zero bytes are told apart too; UTF-8 has no byte 255.
     """
-    return RunHashes(words.buffer + np.uint8(1))(words.start, words.end - words.start)
+    hashes = np.empty(len(words), np.uint64)
+    at = 0
+    while at < len(words):
+        first = words.start[at]
+        to = max(at + 1, int(np.searchsorted(words.end, first + SLICE_BYTES, side="right")))
+        own = RunHashes(words.buffer[first : words.end[to - 1]] + np.uint8(1))
+        hashes[at:to] = own(words.start[at:to] - first, words.end[at:to] - words.start[at:to])
+        at = to
+    return hashes

@@ -53,6 +53,20 @@ def test_rules_drop_short_and_repetitive_texts(spark):
     assert {r.doc_id for r in kept.where("doc_id < 10").collect()} == {3, 4, 5, 6}
 
 
+def test_long_copies_count_by_the_length_of_the_text(spark):
+    def other(i: int, n: int) -> str:
+        return " ".join(f"o{i}x{j}" for j in range(n))
+
+    paragraph, title = other(-1, 90), other(-2, 12)
+    texts = {
+        10: "\n".join(f"{paragraph}\n{other(i, 135)}" for i in range(5)),  # a copied paragraph is 40% of it
+        11: f"{title}\n{title}\n{other(0, 48)}",  # a title is a third of it
+        12: f"{paragraph}\n{other(0, 900)}\n{paragraph}",
+    }
+    kept = good_documents(odd_documents(spark, list(texts.values()))).where("doc_id >= 10")
+    assert {r.doc_id for r in kept.collect()} == {11, 12}
+
+
 def test_empty_table_and_null_text(spark):
     assert good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     row = odd_documents(spark).where("text is null").select(repetition(F.col("text")).alias("m")).first()

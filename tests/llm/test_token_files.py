@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,12 @@ from hypothesis import strategies as st
 from odd_rows import SCHEMA, odd_documents
 from tokenizers import Tokenizer
 
+from cabindex.llm import words
 from cabindex.llm.curve_packing import hilbert_keys, packed_sequences
 from cabindex.llm.elias_fano import EliasFano
 from cabindex.llm.token_files import read_token_files, write_token_files
 from cabindex.llm.token_ids import TextEncoder
+from cabindex.llm.words import hash_words, split_words
 
 # Texts that a word-by-word encoding could get wrong.
 TEXTS = [
@@ -96,3 +99,20 @@ def test_neighbours_on_the_curve_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = np.argsort(hilbert_keys(grid, bits=3))
     assert (np.abs(np.diff(grid[order], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_word_hashes_do_not_depend_on_slices(monkeypatch):
+    texts = [b"one two \xc3\xa9\x00 three" * 9, b"", None, b"x" * 300 + b" y", b"one"]
+    whole = hash_words(split_words(texts))
+    for size in (1, 7, 64, 10_000):
+        monkeypatch.setattr(words, "SLICE_BYTES", size)
+        assert np.array_equal(hash_words(split_words(texts)), whole)
+    assert whole[0] == whole[-1] and len(set(whole.tolist())) == len({w for t in texts for w in (t or b"").split()})
+
+
+def test_word_hashes_of_a_long_text_take_little_memory():
+    long = split_words([b"some words " * 1_400_000])
+    tracemalloc.start()
+    hash_words(long)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
