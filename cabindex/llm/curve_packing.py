@@ -15,10 +15,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from cabindex.llm.staging import staged
 from cabindex.llm.token_files import parts_of, with_end
 from cabindex.llm.token_ids import text_encoder
 from cabindex.llm.words import LOWER_CASE, hash_words, split_words, text_groups
@@ -26,6 +27,7 @@ from cabindex.llm.words import LOWER_CASE, hash_words, split_words, text_groups
 HASHED = 256
 DIMENSIONS = 4
 BITS = 15  # for each dimension
+ROW_BITS = 12
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -77,6 +79,25 @@ def curve_key(text: Column) -> Column:
     return run(text)
 
 
+def _part_starts(keys: DataFrame, parts: int) -> np.ndarray:
+    """The first ``curve_key`` of each of ``parts`` ranges with as many ``bytes`` each, as far as keys allow.
+
+    Long texts lie close together on the curve, so ranges of as many rows each would be uneven.
+    Each range partition adds up its own rows; the driver gets one key for each part.
+    """
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keys.repartitionByRange(tasks, "curve_key").withColumn("task", F.spark_partition_id())
+    ranged = staged(ranged, "curve-ranges")
+    order = Window.orderBy("task")  # one row for each task
+    totals = ranged.groupBy("task").agg(F.sum("bytes").alias("own")).select(
+        "task", (F.sum("own").over(order) - F.col("own")).alias("before"), F.sum("own").over(Window.partitionBy()).alias("all")
+    )
+    end = F.col("before") + F.sum("bytes").over(Window.partitionBy("task").orderBy("curve_key", "row"))
+    part = F.floor((end - 1) * parts / F.col("all")).alias("part")
+    placed = ranged.join(F.broadcast(totals), "task").select("curve_key", part)
+    return np.sort(np.asarray(placed.groupBy("part").agg(F.min("curve_key")).toArrow()[1], np.int64))
+
+
 def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048) -> DataFrame:
     """Pieces of all documents in sequences of ``size`` tokens.
 
@@ -86,11 +107,20 @@ def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int, size: in
     (of the whole document), ``sequence_id`` and ``offset`` (in the sequence). Sequences
     are full, but for the last one of each partition.
     """
-    order = ["curve_key", "doc_id", "text_key"]
-    rows = documents.select(
-        "doc_id", "text", F.xxhash64("text").alias("text_key"), curve_key(F.col("text")).alias("curve_key")
-    )
-    rows = rows.repartitionByRange(parts_of(documents), *order).sortWithinPartitions(*order).select("doc_id", "text")
+    # The last bits of the key come from a hash of the row, so that very many copies of a text can be parted.
+    row_key = F.xxhash64("doc_id", "text").bitwiseAND((1 << ROW_BITS) - 1)
+    place = F.shiftleft(F.shiftright(curve_key(F.col("text")), ROW_BITS), ROW_BITS) + row_key
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long")
+    keys = documents.select(place.alias("curve_key"), n_bytes.alias("bytes"), F.monotonically_increasing_id().alias("row"))
+    starts = documents.sparkSession.sparkContext.broadcast(_part_starts(staged(keys, "curve-keys"), parts_of(documents)))
+
+    @arrow_udf("int")
+    def part(key: pa.Array) -> pa.Array:
+        return pa.array(np.maximum(np.searchsorted(starts.value, np.asarray(key), side="right") - 1, 0).astype(np.int32))
+
+    rows = documents.select("doc_id", "text", place.alias("curve_key"))
+    rows = rows.withColumn("part", part("curve_key")).repartitionById(max(1, len(starts.value)), "part")
+    rows = rows.sortWithinPartitions("curve_key", "doc_id").select("doc_id", "text")
 
     model = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 
