@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -67,16 +68,20 @@ def points_of(texts: list[bytes | None]) -> np.ndarray:
     return (((1 << BITS) - 1) / (1 + np.exp(-4 * projected))).astype(np.int64)
 
 
-def curve_key(text: Column) -> Column:
-    """Column with the place of a text on the curve, as a BIGINT."""
+def curve_place(text: Column, row: Column, starts: Broadcast | None = None) -> Column:
+    """Struct column with the place of a text on the curve, ``curve_key``, and its ``part`` by the first key of each.
 
-    @arrow_udf("bigint")
-    def run(column: pa.Array) -> pa.Array:
-        return pa.array(
-            np.concatenate([np.zeros(0, np.int64), *(hilbert_keys(points_of(texts)) for _, texts in text_groups(column))])
-        )
+    The last bits of the key come from ``row``, a hash of the row, so that very many copies of a text can be parted.
+    """
+
+    @arrow_udf("curve_key bigint, part int")
+    def run(column: pa.Array, row: pa.Array) -> pa.Array:
+        keys = np.concatenate([np.zeros(0, np.int64), *(hilbert_keys(points_of(texts)) for _, texts in text_groups(column))])
+        keys = keys >> ROW_BITS << ROW_BITS | np.asarray(row) & (1 << ROW_BITS) - 1
+        part = np.searchsorted(starts.value[1:], keys, side="right") if starts else np.zeros(len(keys))
+        return pa.StructArray.from_arrays([pa.array(keys), pa.array(part.astype(np.int32))], ["curve_key", "part"])
 
-    return run(text)
+    return run(text, row)
 
 
 def _part_starts(keys: DataFrame, parts: int) -> np.ndarray:
@@ -107,19 +112,16 @@ def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int, size: in
     (of the whole document), ``sequence_id`` and ``offset`` (in the sequence). Sequences
     are full, but for the last one of each partition.
     """
-    # The last bits of the key come from a hash of the row, so that very many copies of a text can be parted.
-    row_key = F.xxhash64("doc_id", "text").bitwiseAND((1 << ROW_BITS) - 1)
-    place = F.shiftleft(F.shiftright(curve_key(F.col("text")), ROW_BITS), ROW_BITS) + row_key
+    row = F.xxhash64("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long")
-    keys = documents.select(place.alias("curve_key"), n_bytes.alias("bytes"), F.monotonically_increasing_id().alias("row"))
+    keys = documents.select(
+        curve_place(F.col("text"), row)["curve_key"].alias("curve_key"),
+        n_bytes.alias("bytes"),
+        F.monotonically_increasing_id().alias("row"),
+    )
     starts = documents.sparkSession.sparkContext.broadcast(_part_starts(staged(keys, "curve-keys"), parts_of(documents)))
-
-    @arrow_udf("int")
-    def part(key: pa.Array) -> pa.Array:
-        return pa.array(np.maximum(np.searchsorted(starts.value, np.asarray(key), side="right") - 1, 0).astype(np.int32))
-
-    rows = documents.select("doc_id", "text", place.alias("curve_key"))
-    rows = rows.withColumn("part", part("curve_key")).repartitionById(max(1, len(starts.value)), "part")
+    rows = documents.select("doc_id", "text", curve_place(F.col("text"), row, starts).alias("place"))
+    rows = rows.select("doc_id", "text", "place.*").repartitionById(max(1, len(starts.value)), "part")
     rows = rows.sortWithinPartitions("curve_key", "doc_id").select("doc_id", "text")
 
     model = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
