@@ -10,6 +10,7 @@ bits, so every pair to be linked meets in some table; no link depends on luck.
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Iterator
 
@@ -24,8 +25,11 @@ from cabindex.llm.staging import staged
 from cabindex.llm.words import LOWER_CASE, hash_slices, split_words, text_groups
 
 BITS = 64
-# Fingerprints of one bucket that are compared pair by pair; a larger bucket is divided further.
-COMPARED = 1024
+# Fingerprints of one bucket that are compared in one task; a larger bucket is divided further. Half a million
+# different near copies of one text stay below it, so they make no more rows than there are tables.
+COMPARED = 16_384
+# Comparisons of one step within a bucket.
+CELLS = 1 << 18
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -77,19 +81,24 @@ def fingerprint(text, shingle_words: int):
     return of_texts(text)
 
 
-def _star(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Links that connect what is connected among the fingerprints of a bucket, one less than there are nodes."""
-    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_bits
-    left = np.ones(len(prints), bool)
-    for root in range(len(prints)):
-        if not left[root]:
-            continue
-        left[root] = False
-        edge = np.array([root])
-        while len(edge):
-            edge = np.flatnonzero(near[edge].any(axis=0) & left)
-            left[edge] = False
-            yield from ((root, i) for i in edge)
+def _star(prints: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Pairs of places that connect what is connected among the fingerprints of a bucket, one less than there are nodes.
+
+    What is found leaves the search at once, so a dense bucket takes far fewer comparisons than it has pairs.
+    """
+    left = np.arange(len(prints))
+    while len(left):
+        root, left = left[0], left[1:]
+        edges = [np.array([root])]
+        while edges and len(left):
+            edge, at_once = edges.pop(), CELLS // len(left) + 1
+            if len(edge) > at_once:
+                edges.append(edge[at_once:])
+            near = (np.bitwise_count(prints[edge[:at_once], None] ^ prints[left]) <= max_bits).any(axis=0)
+            if near.any():
+                found, left = left[near], left[~near]
+                edges.append(found)
+                yield np.column_stack([np.full(len(found), root), found])
 
 
 def _bucket_links(max_bits: int, compared: int):
@@ -119,8 +128,7 @@ def _bucket_links(max_bits: int, compared: int):
             two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits]
             pairs = [np.column_stack([two, two + 1])]
             for at, n in zip(begin[size > 2].tolist(), size[size > 2].tolist(), strict=True):
-                if found := list(_star(prints[at : at + n], max_bits)):
-                    pairs.append(np.array(found) + at)
+                pairs.extend(found + at for found in _star(prints[at : at + n], max_bits))
             a, b = np.concatenate(pairs).T
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(a), pa.int64()), pa.array(rows[a, 2]), pa.array(rows[b, 2])], ["mask", "a", "b"]
@@ -138,7 +146,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, compared: int = COMPARED
     """
     members = prints.select(F.lit(0).cast("long").alias("mask"), F.col("fingerprint"))
     links = []
-    for level in range(BITS):
+    for level in itertools.count():
         masks = F.array(*(F.lit(m - (m >> 63 << 64)).cast("long") for m in covering_masks(max_bits, level)))
         rows = members.withColumn("more", F.explode(masks)).select(
             F.col("mask").bitwiseOR(F.col("more")).alias("mask"), "fingerprint"

@@ -71,6 +71,29 @@ def test_large_buckets_are_divided(spark):
     assert {p: found.get(p, p) for p in prints} == group
 
 
+def test_many_near_copies_make_no_more_rows_than_tables(spark):
+    # Made-up fingerprints of near copies: a few bits are often flipped, the others hardly ever.
+    chosen = np.random.default_rng(2)
+    flipped = chosen.random((40_000, 64)) < np.where(np.arange(64) % 4 == 0, 0.4, 0.004)
+    prints = np.unique((flipped.astype(np.int64) << np.arange(64)).sum(axis=1))
+    frame = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    links = fingerprint_links(frame, max_bits=3)
+    assert links.count() < 15 * len(prints)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    left, groups = prints, {}
+    while len(left):
+        group, left = left[:1], left[1:]
+        edge = group
+        while len(edge) and len(left):
+            near = np.zeros(len(left), bool)
+            for p in edge:
+                near |= np.bitwise_count((left ^ p).view(np.uint64)) <= 3
+            edge, left = left[near], left[~near]
+            group = np.append(group, edge)
+        groups |= dict.fromkeys(group.tolist(), int(group.min()))
+    assert {p: found.get(p, p) for p in prints.tolist()} == groups
+
+
 def test_components_of_long_chains(spark):
     order = np.random.default_rng(0).permutation(200)
     links = [(int(a), int(b)) for a, b in zip(order[:150], order[1:150], strict=False)] + [(5, 5), (None, 3)]
