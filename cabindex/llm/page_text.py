@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -201,26 +202,31 @@ class PageReader(HTMLParser):
         return holders
 
 
+def feature_counts(page: str) -> Counter:
+    """How often the features and tags of a page stand around or in its main text, and how often elsewhere."""
+    counts: Counter = Counter()
+    for text, tag, element, _ in PageReader(page).items:
+        if text is None:
+            counts["tag", tag, element.main] += 1
+        elif n := len(WORD.findall(text)):
+            for feature in element.features:
+                counts["word", feature, element.main] += n
+    return counts
+
+
 class Weights:
-    """Scores of words by the features around them, and of tags, from pages with labelled main text."""
-
-    def __init__(self, pages: list[str]):
-        words = {True: Counter(), False: Counter()}
-        tags: dict[bool, Counter] = {True: Counter(), False: Counter()}
-        for page in pages:
-            for text, tag, element, _ in PageReader(page).items:
-                if text is None:
-                    tags[element.main][tag] += 1
-                elif n := len(WORD.findall(text)):
-                    words[element.main].update(dict.fromkeys(element.features, n))
+    """Scores of words by the features around them, and of tags, from counts over pages with labelled main text."""
+
+    def __init__(self, counts: dict[tuple[str, str, bool], int]):
         # The logarithm of the odds that what a feature stands around is main text.
-        self.word = {f: self._odds(words, f) for f in words[True] | words[False]}
+        self.word = {name: self._odds(counts, kind, name) for kind, name, _ in counts if kind == "word"}
         self.word.update(dict.fromkeys(ASIDE, ASIDE_WORD))
-        self.tag = {t: max(-TAG_WORDS, min(-0.1, self._odds(tags, t))) for t in tags[True] | tags[False]}
+        tags = {name: self._odds(counts, kind, name) for kind, name, _ in counts if kind == "tag"}
+        self.tag = {tag: max(-TAG_WORDS, min(-0.1, odds)) for tag, odds in tags.items()}
 
     @staticmethod
-    def _odds(seen: dict[bool, Counter], name: str) -> float:
-        return math.log((seen[True][name] + 1) / (seen[False][name] + 1))
+    def _odds(counts: dict[tuple[str, str, bool], int], kind: str, name: str) -> float:
+        return math.log((counts.get((kind, name, True), 0) + 1) / (counts.get((kind, name, False), 0) + 1))
 
     def of_word(self, features: frozenset[str]) -> float:
         """1 for words in the main text, less the more a feature around them speaks against it."""
@@ -255,14 +261,29 @@ def main_text(html: str, weights: Weights) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all pages of a task, as rows."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for page in batch.column(0):
+            counts.update(feature_counts(page.as_py()))
+    rows = [{"kind": kind, "name": name, "main": main, "n": n} for (kind, name, main), n in counts.items()]
+    yield pa.RecordBatch.from_pylist(rows, pa.schema({"kind": "string", "name": "string", "main": "bool", "n": "int64"}))
+
+
 def learned_weights(pages: DataFrame, most: int = LEARNED_PAGES) -> Weights:
-    """Weights from up to ``most`` pages with an article element, chosen by a hash of their html."""
+    """Weights from up to ``most`` pages with an article element, chosen by a hash of their html.
+
+    Pages are read and counted in tasks; only the counts of their features are collected.
+    """
     key = F.xxhash64("html")
-    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") < 1_000_000))
+    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     # Only keys are compared first, so tasks send no pages but the chosen ones.
     last = labelled.select(key.alias("key")).distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
     chosen = labelled.where(key <= F.lit(last)).select("html").distinct()
-    return Weights(sorted(row.html for row in chosen.collect()))
+    counts = chosen.mapInArrow(_counted, "kind string, name string, main boolean, n long")
+    totals = counts.groupBy("kind", "name", "main").agg(F.sum("n").alias("n")).collect()
+    return Weights({(row.kind, row.name, row.main): row.n for row in totals})
 
 
 def main_text_column(html: Column, weights: Weights) -> Column:

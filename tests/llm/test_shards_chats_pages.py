@@ -12,7 +12,7 @@ from odd_rows import SCHEMA, made_up_text, odd_documents
 
 from cabindex.llm.byte_shards import balanced_shards
 from cabindex.llm.chat_format import formatted_turns, read_back, read_turns, write_turn
-from cabindex.llm.page_text import Weights, learned_weights, main_text, main_text_column
+from cabindex.llm.page_text import Weights, feature_counts, learned_weights, main_text, main_text_column
 
 PARTS = ["<", "|", "\\", "\n", "<|im_end|>", "<|im_start|>", "<|line|>", "a", "é"]
 LIKE_MARKS = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
@@ -85,14 +85,19 @@ PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><bo
 TEXT = "A title & more\nFirst words of the text go on, with a link in them.\nSecond part of it.\nAn item of the text that has more words than the form above it has"
 
 
+def learned_from_copies(n: int) -> Weights:
+    """Weights from n copies of the made-up page."""
+    return Weights({name: n * count for name, count in feature_counts(PAGE.format(tag="article")).items()})
+
+
 def test_weights_learned_from_articles_find_other_texts():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     assert main_text(PAGE.format(tag="article"), weights) == TEXT
     assert main_text(PAGE.format(tag="div"), weights) == TEXT
 
 
 def test_short_text_beside_long_other_blocks_stays():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     # Made-up page: long blocks of other text right after the opening and before the last paragraph.
     fields = "".join(f"<p><label>Field {i} of this form</label><input name=f{i}></p>" for i in range(30))
     box = '<div class="newsletter"><p>' + "Get all our news by mail. " * 20 + "</p></div>"
@@ -102,7 +107,7 @@ def test_short_text_beside_long_other_blocks_stays():
 
 
 def test_names_on_elements_around_the_text_do_not_hide_it():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     # Made-up pages whose outer elements are named after parts that they hold or could have.
     for tag in ("article", "div"):
         page = PAGE.format(tag=tag)
@@ -115,7 +120,7 @@ def test_names_on_elements_around_the_text_do_not_hide_it():
 
 
 def test_left_out_end_tags():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     long = "The text goes on with some more words. " * 3
     # Made-up pages whose notices and adverts have no end tag.
     pages = {
@@ -133,7 +138,7 @@ def test_left_out_end_tags():
 
 
 def test_very_many_open_elements_take_seconds():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     for part in ("<p>one two three</i>", "<div>one two three</i>", "<li>one two three</b>", "<b>one two three</i><hr>"):
         begin = time.process_time()
         assert len(main_text(part * 50_000, weights).split()) == 150_000
@@ -141,7 +146,7 @@ def test_very_many_open_elements_take_seconds():
 
 
 def test_layouts_without_an_article_element():
-    weights = Weights([PAGE.format(tag="article")] * 20)
+    weights = learned_from_copies(20)
     text = [f"Paragraph {i} of the text, which goes on for a while and then ends." for i in range(4)]
     body = "".join(f"<p>{t}</p>" for t in text)
     links = "".join(f'<a href="/{i}">Page number {i}</a> ' for i in range(8))
