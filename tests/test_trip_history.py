@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabindex.operators.index_accuracy import index_accuracy_by_day
 from cabindex.operators.medians import weighted_medians
-from cabindex.operators.trip_originals import trip_originals
+from cabindex.operators.trip_originals import SAME, TIMES, in_reach, trip_originals
 from cabindex.sources import zone_day_summaries
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
 from cabindex.sources.trip_versions import read_trip_versions, totals_as_known, trips_as_known, write_trip_versions
@@ -82,6 +82,13 @@ def test_originals_equal_comparison_of_all_pairs(spark):
     assert got == want and any(i != o for i, o in want.items())
 
 
+def test_trips_are_compared_in_few_copies(spark):
+    times = [START + dt.timedelta(seconds=i) for i in range(3600)]
+    trips = feed_of(spark, [{"pickup_ts": t, "dropoff_ts": t + dt.timedelta(seconds=i * 7)} for i, t in enumerate(times)])
+    copies = in_reach(trips.select(*SAME, *TIMES)).groupBy(*TIMES).count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    assert copies[0] == 3600 and copies[1] < 2.5 * 3600 and copies[2] <= 4
+
+
 def test_weighted_medians(spark):
     chosen, groups = random.Random(3), defaultdict(list)
     rows = [(g, chosen.choice([0.5, 0.25, 1.5, 7.0, chosen.random() * 9]), chosen.randrange(1, 4)) for g in range(30) for _ in range(g + 1)]
