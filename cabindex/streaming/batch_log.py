@@ -29,6 +29,19 @@ from pyspark.sql import types as T
 MAX_FILE_AGE = "3650d"
 
 
+def landed_files(
+    spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of landed Parquet files, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files, or with ``bytes_per_batch`` as many
+    as have that size, one at least. A batch has a fixed cost and a file is read by few tasks,
+    so many small files are taken in much sooner by size.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(schema).option(*limit).option("latestFirst", "false")
+    return stream.option("maxFileAge", MAX_FILE_AGE).parquet(landing_dir)
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder of a batch-log table, replacing earlier attempts."""

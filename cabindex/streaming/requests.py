@@ -21,7 +21,7 @@ from cabindex.operators.lookup import ANSWER_WITH_MISSES_COLUMNS, lookup_many
 from cabindex.operators.route_index import INDEX_COLUMNS, KEY
 from cabindex.sources.requests import valid_request_keys
 from cabindex.sources.tables import ROUTE_REQUEST_SCHEMA
-from cabindex.streaming.batch_log import MAX_FILE_AGE, read_batches, write_batch
+from cabindex.streaming.batch_log import landed_files, read_batches, write_batch
 
 # Distinct request keys of one micro-batch broadcast to pick index rows.
 MAX_BATCH_KEYS = 1_000_000
@@ -42,13 +42,7 @@ ANSWER_SCHEMA = T.StructType(
 
 def landed_requests(spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1) -> DataFrame:
     """A stream of landed request files with the declared request schema, oldest first."""
-    return (
-        spark.readStream.schema(ROUTE_REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing_dir)
-    )
+    return landed_files(spark, landing_dir, ROUTE_REQUEST_SCHEMA, files_per_batch)
 
 
 def answer_requests(index: DataFrame, keys: DataFrame) -> DataFrame:

@@ -23,20 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabindex.sources.tables import TAXI_TRIP_SCHEMA
 from cabindex.sources.trip_feed import latest_versions
-from cabindex.streaming.batch_log import MAX_FILE_AGE, compact, read_folded, write_batch
+from cabindex.streaming.batch_log import compact, landed_files, read_folded, write_batch
 
 WINDOW = "15 minutes"
 
 
-def landed_feed(spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed feed files with the declared feed schema, oldest first."""
-    return (
-        spark.readStream.schema(TAXI_TRIP_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing_dir)
-    )
+def landed_feed(
+    spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of landed feed files with the declared feed schema, oldest first (see ``batch_log.landed_files``)."""
+    return landed_files(spark, landing_dir, TAXI_TRIP_SCHEMA, files_per_batch, bytes_per_batch)
 
 
 def start_trip_upserts(
@@ -46,6 +42,7 @@ def start_trip_upserts(
     checkpoint_dir: str,
     *,
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge every landed batch of feed records into the current-trips state by ``trip_id``."""
@@ -55,7 +52,7 @@ def start_trip_upserts(
         write_batch(latest_versions(batch), versions_dir, batch_id)
 
     writer = (
-        landed_feed(spark, landing_dir, files_per_batch=files_per_batch)
+        landed_feed(spark, landing_dir, files_per_batch=files_per_batch, bytes_per_batch=bytes_per_batch)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .queryName("trip_upserts")
