@@ -31,13 +31,14 @@ from cabindex.operators.route_index import (
 )
 from cabindex.sources.index_store import read_index, remove_own_folder, write_index
 from cabindex.sources.trip_lines import (
+    MALFORMED_REASONS,
     TRIP_COLUMNS,
     TRIP_LINE_SCHEMA,
     accepted_trips,
     classify_lines,
     rejected_lines,
 )
-from cabindex.streaming.batch_log import MAX_FILE_AGE, compact, read_batches, read_folded, write_batch
+from cabindex.streaming.batch_log import compact, landed_files, read_batches, read_folded, write_batch
 
 # Batches after which the index stream folds its partial counts, so reading them stays as quick.
 COMPACT_EVERY = 20
@@ -76,15 +77,17 @@ PARTIAL_INDEX_SCHEMA = T.StructType(
 )
 
 
-def landed_trip_files(spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed trip-line files, oldest first, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(TRIP_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing_dir)
-    )
+def landed_trip_files(
+    spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of landed trip-line files, oldest first (see ``batch_log.landed_files``)."""
+    return landed_files(spark, landing_dir, TRIP_LINE_SCHEMA, files_per_batch, bytes_per_batch)
+
+
+def _classified(batch: DataFrame) -> DataFrame:
+    """The batch's lines as trips or with their reason, kept while it is written. Only malformed lines keep their text."""
+    text = F.when(F.col("reason").isin(*MALFORMED_REASONS), F.col("line")).alias("line")
+    return classify_lines(batch).select(*TRIP_COLUMNS, "reason", text).persist()
 
 
 def _start(stream: DataFrame, handler, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
@@ -100,6 +103,7 @@ def start_trip_line_ingest(
     checkpoint_dir: str,
     *,
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse newly landed trip files into ``<output>/trips`` and ``<output>/quarantine``."""
@@ -107,12 +111,12 @@ def start_trip_line_ingest(
     quarantine_dir = f"{output_dir.rstrip('/')}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        classified = _classified(batch)
         write_batch(accepted_trips(classified).select(*TRIP_COLUMNS), trips_dir, batch_id)
         write_batch(rejected_lines(classified), quarantine_dir, batch_id)
         classified.unpersist()
 
-    stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch)
+    stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch, bytes_per_batch=bytes_per_batch)
     return _start(stream, handle, checkpoint_dir, "trip_line_ingest", available_now)
 
 
@@ -133,6 +137,7 @@ def start_route_index_stream(
     checkpoint_dir: str,
     *,
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
     publish: bool = True,
 ) -> StreamingQuery:
@@ -153,7 +158,7 @@ def start_route_index_stream(
     published: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        classified = _classified(batch)
         counted = build_index_with_counts(accepted_trips(classified)).select(*[f.name for f in PARTIAL_INDEX_SCHEMA])
         write_batch(counted, partials_dir, batch_id)
         write_batch(rejected_lines(classified), quarantine_dir, batch_id)
@@ -165,7 +170,7 @@ def start_route_index_stream(
             if len(published) > KEPT_VERSIONS:
                 remove_own_folder(spark, published.pop(0))
 
-    stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch)
+    stream = landed_trip_files(spark, landing_dir, files_per_batch=files_per_batch, bytes_per_batch=bytes_per_batch)
     return _start(stream, handle, checkpoint_dir, "route_index_stream", available_now)
 
 
