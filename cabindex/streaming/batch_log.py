@@ -6,12 +6,13 @@ id after a restart, so a replay overwrites its own earlier attempt and no
 row is written twice; the checkpoint records finished batches, so none is
 skipped.
 
-Readers fold the log with a job-specific reduction (latest version per
+Each batch is written folded, such as one row per key. Readers fold the log with a job-specific reduction (latest version per
 trip, sum per index key). ``compact`` writes that reduction over every
 committed batch up to some id as a base snapshot (``<table>_base/upto=<id>``,
 complete once Spark's success marker is there); ``read_folded`` then reads
 the newest complete base plus only the later batch folders, which partition
-pruning skips to, so reading stays proportional to recent batches. Nothing
+pruning skips to, so reading stays proportional to recent batches. A snapshot
+or batch that stands alone is read as it is, without another fold. Nothing
 already written is deleted: a snapshot only lets readers skip what it folds.
 """
 
@@ -86,18 +87,36 @@ def _base_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}_base"
 
 
+def _folded(
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    fold: Callable[[DataFrame], DataFrame],
+    bases: list[int],
+    batches: list[int],
+    upto: int | None = None,
+) -> DataFrame:
+    """The newest of ``bases`` and the batches after it, up to ``upto``, folded unless there is only one of them.
+
+    Both are stored folded, so one alone needs no shuffle.
+    """
+    after = bases[-1] if bases else -1
+    later = [b for b in batches if b > after]
+    log = read_batches(spark, table_dir, schema).where(F.col("batch_id") > F.lit(after))
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= F.lit(upto))
+    if not bases:
+        return log.where(F.col("batch_id") == later[0]).drop("batch_id") if len(later) == 1 else fold(log.drop("batch_id"))
+    base = spark.read.schema(schema).parquet(f"{_base_dir(table_dir)}/upto={after}")
+    return fold(base.unionByName(log.drop("batch_id"))) if later else base
+
+
 def read_folded(
     spark: SparkSession, table_dir: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """``fold`` applied to the newest complete base snapshot and every batch after it."""
     bases = _complete_ids(spark, _base_dir(table_dir), "upto=")
-    log = read_batches(spark, table_dir, schema)
-    if not bases:
-        return fold(log.drop("batch_id"))
-    upto = bases[-1]
-    base = spark.read.schema(schema).parquet(f"{_base_dir(table_dir)}/upto={upto}")
-    recent = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    return fold(base.unionByName(recent))
+    return _folded(spark, table_dir, schema, fold, bases, committed_batches(spark, table_dir))
 
 
 def compact(
@@ -114,15 +133,6 @@ def compact(
         return None
     upto = batches[-1]
     # Fold only batches up to ``upto``; later ones stay in the log.
-    if bases:
-        base = spark.read.schema(schema).parquet(f"{_base_dir(table_dir)}/upto={bases[-1]}")
-        log = read_batches(spark, table_dir, schema).where(
-            (F.col("batch_id") > F.lit(bases[-1])) & (F.col("batch_id") <= F.lit(upto))
-        )
-        folded = base.unionByName(log.drop("batch_id"))
-    else:
-        folded = read_batches(spark, table_dir, schema).where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
-    fold(folded).select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
-        f"{_base_dir(table_dir)}/upto={upto}"
-    )
+    folded = _folded(spark, table_dir, schema, fold, bases, batches, upto)
+    folded.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{_base_dir(table_dir)}/upto={upto}")
     return upto
