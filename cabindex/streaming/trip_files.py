@@ -84,10 +84,15 @@ def landed_trip_files(
     return landed_files(spark, landing_dir, TRIP_LINE_SCHEMA, files_per_batch, bytes_per_batch)
 
 
-def _classified(batch: DataFrame) -> DataFrame:
-    """The batch's lines as trips or with their reason, kept while it is written. Only malformed lines keep their text."""
-    text = F.when(F.col("reason").isin(*MALFORMED_REASONS), F.col("line")).alias("line")
-    return classify_lines(batch).select(*TRIP_COLUMNS, "reason", text).persist()
+def _classified(batch: DataFrame, only_malformed: tuple[str, ...] = ("line",)) -> DataFrame:
+    """The batch's lines as trips or with their reason, kept while it is written.
+
+    The columns ``only_malformed`` are kept for malformed lines alone, which takes less memory and time.
+    """
+    malformed = F.col("reason").isin(*MALFORMED_REASONS)
+    columns = [*TRIP_COLUMNS, "reason", "line"]
+    kept = [F.when(malformed, F.col(c)).alias(c) if c in only_malformed else F.col(c) for c in columns]
+    return classify_lines(batch).select(*kept).persist()
 
 
 def _start(stream: DataFrame, handler, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
@@ -158,7 +163,7 @@ def start_route_index_stream(
     published: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = _classified(batch)
+        classified = _classified(batch, ("source_file", "line_no", "line"))
         counted = build_index_with_counts(accepted_trips(classified)).select(*[f.name for f in PARTIAL_INDEX_SCHEMA])
         write_batch(counted, partials_dir, batch_id)
         write_batch(rejected_lines(classified), quarantine_dir, batch_id)
